@@ -56,7 +56,7 @@ def purchase_request_validate_job(spark: SparkSession, tables_dir: str) -> DataF
     """Whether each purchase body is valid, and the product id it asks for."""
     t = TableFolder(spark, tables_dir)
     req = with_purchase_fields(distinct_requests(
-        t.purchase_requests.select("request_id", "payload")))
+        t.purchase_requests, "request_id", "payload"))
     return req.select("request_id", F.col("payload_ok").alias("valid"), "product_id")
 
 
@@ -80,7 +80,7 @@ def first_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_role_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For purchase callers with a valid session: may they buy?"""
     t = TableFolder(spark, tables_dir)
-    req = distinct_requests(t.purchase_requests.select("request_id", "session_token"))
+    req = distinct_requests(t.purchase_requests, "request_id", "session_token")
     joined = S.attach_sessions(req, S.session_directory(t.sessions, t.users))
     resolved = joined.where(S.session_status() == "ok")
     return plan.role_gate(resolved, (plan.BUYER_ROLE,))

@@ -17,14 +17,8 @@ SESSION_LIFETIME = "INTERVAL 24 HOURS"
 
 
 def users_by_id(users: DataFrame) -> DataFrame:
-    """One row per ``user_id`` with its login and role.
-
-    ``user_id`` is the primary key; should a table repeat one, the smallest
-    (role, login) is kept so the result never depends on file order.
-    """
-    return (users.groupBy("user_id")
-            .agg(F.min(F.struct("user_role", "user_login")).alias("_u"))
-            .select("user_id", "_u.user_role", "_u.user_login"))
+    """Users keyed by ``user_id``, the table's primary key."""
+    return users.select("user_id", "user_role", "user_login")
 
 
 def session_directory(sessions: DataFrame, users: DataFrame | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def sale_id(request_id):
 def _session_stage(spark: SparkSession, requests: DataFrame, sessions: DataFrame,
                    users: DataFrame, at_request_time: bool) -> DataFrame:
     req = with_purchase_fields(distinct_requests(
-        requests.select("request_id", "session_token", "payload", "received_at")))
+        requests, "request_id", "session_token", "payload", "received_at"))
     directory = S.session_directory(sessions, users)
     joined = S.attach_sessions(req, directory)
     t = utc_wall_time(spark, F.col("received_at")) if at_request_time else None
@@ -107,7 +107,7 @@ def encode_events(events: DataFrame) -> DataFrame:
 def price_lookup(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Price and seller for each valid purchase request, whatever its session."""
     req = with_purchase_fields(distinct_requests(
-        requests.select("request_id", "payload"))).where(F.col("payload_ok"))
+        requests, "request_id", "payload")).where(F.col("payload_ok"))
     priced = P.attach_prices(req, products, F.lit(True))
     return priced.select("request_id", "product_id", "price", "seller_id")
 
@@ -115,7 +115,7 @@ def price_lookup(requests: DataFrame, products: DataFrame) -> DataFrame:
 def unknown_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Valid purchase requests whose product id is in no catalog row."""
     req = with_purchase_fields(distinct_requests(
-        requests.select("request_id", "payload"))).where(F.col("payload_ok"))
+        requests, "request_id", "payload")).where(F.col("payload_ok"))
     known = products.select("product_id")
     return req.join(known, "product_id", "left_anti").select("request_id", "product_id")
 
