@@ -1,0 +1,2 @@
+-- Every users row, in DuckDB SQL.
+SELECT user_id, user_login, user_password, user_role FROM users
