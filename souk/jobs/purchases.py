@@ -11,6 +11,8 @@ from souk.operators import sessions as S
 from souk.operators.requests import distinct_requests
 from souk.operators.validation import with_purchase_fields
 from souk.plans import purchases as plan
+from souk.session import new_work_dir
+from souk.sources import sinks
 from souk.sources.tables import TableFolder
 
 
@@ -84,3 +86,15 @@ def purchase_role_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = S.attach_sessions(req, S.session_directory(t.sessions, t.users))
     resolved = joined.where(S.session_status() == "ok")
     return plan.role_gate(resolved, (plan.BUYER_ROLE,))
+
+
+def publish_purchase_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one message per accepted purchase to a folder sink; read them back."""
+    messages = plan.encode_events(plan.accepted_events(process_purchases_job(spark, tables_dir)))
+    folder = sinks.publish_to_folder(messages, new_work_dir(spark, "purchase-messages"))
+    return sinks.read_folder(spark, folder)
+
+
+def purchase_event_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message values a run publishes to the purchases sink."""
+    return publish_purchase_events_job(spark, tables_dir).select("value")

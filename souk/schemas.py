@@ -101,3 +101,7 @@ LOGIN_OUTCOMES = _schema(
     ("request_id", LongType()), ("status", StringType()),
     ("user_id", LongType()), ("session_token", StringType()),
     ("session_start", TimestampNTZType()))
+
+# Sign-up outcomes as the pipeline writes them: with the hash to store.
+REGISTRATION_RESULTS = StructType(REGISTRATION_OUTCOMES.fields
+                                  + [StructField("password_hash", StringType(), True)])

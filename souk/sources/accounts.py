@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from souk.schemas import SESSIONS, USERS, VISITS
+from souk.sources.fs import path_exists
 
 ACCOUNT_TABLES: dict[str, StructType] = {"users": USERS, "sessions": SESSIONS,
                                          "visits": VISITS}
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 class AccountStore:
     """Account tables stored as Parquet folders ``<root>/<table>``."""
 
@@ -36,7 +30,7 @@ class AccountStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return _hadoop_exists(self.spark, self.path(table))
+        return path_exists(self.spark, self.path(table))
 
     def create_missing(self) -> list[str]:
         """Create each account table that does not exist yet, empty.
