@@ -45,13 +45,20 @@ def start_purchase_stream(spark: SparkSession, source: str, sessions: Table, use
     """
     stream = request_stream(spark, source, "purchase_requests", PURCHASE_REQUESTS,
                             max_files_per_trigger)
+    handler = purchase_batch_handler(sessions, users, products, messages)
+    return run(stream, handler, checkpoint, available_now)
+
+
+def purchase_batch_handler(sessions: Table, users: Table, products: Table,
+                           messages: BatchTable) -> Callable[[DataFrame, int], None]:
+    """What the purchase stream does with one micro-batch of new requests."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes = purchase_plan.process_purchases(batch, sessions(), users(), products())
         events = purchase_plan.accepted_events(outcomes)
         messages.write(purchase_plan.encode_events(events), batch_id)
 
-    return run(stream, per_batch, checkpoint, available_now)
+    return per_batch
 
 
 def start_listing_stream(spark: SparkSession, source: str, sessions: Table, users: Table,
@@ -67,6 +74,14 @@ def start_listing_stream(spark: SparkSession, source: str, sessions: Table, user
     """
     stream = request_stream(spark, source, "product_requests", PRODUCT_REQUESTS,
                             max_files_per_trigger)
+    handler = listing_batch_handler(spark, sessions, users, catalog_table, outcomes, at)
+    return run(stream, handler, checkpoint, available_now)
+
+
+def listing_batch_handler(spark: SparkSession, sessions: Table, users: Table,
+                          catalog_table: str, outcomes: BatchTable,
+                          at: dt.datetime | None = None) -> Callable[[DataFrame, int], None]:
+    """What the listing stream does with one micro-batch of new requests."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if not catalog_store.table_exists(spark, catalog_table):
@@ -79,7 +94,7 @@ def start_listing_stream(spark: SparkSession, source: str, sessions: Table, user
         present = spark.table(catalog_table).select("product_id")
         catalog_store.append(rows.join(present, "product_id", "left_anti"), catalog_table)
 
-    return run(stream, per_batch, checkpoint, available_now)
+    return per_batch
 
 
 def start_registration_stream(spark: SparkSession, source: str, users: Table,
@@ -94,6 +109,13 @@ def start_registration_stream(spark: SparkSession, source: str, users: Table,
     """
     stream = request_stream(spark, source, "registration_requests", REGISTRATION_REQUESTS,
                             max_files_per_trigger)
+    handler = registration_batch_handler(users, outcomes, new_users)
+    return run(stream, handler, checkpoint, available_now)
+
+
+def registration_batch_handler(users: Table, outcomes: BatchTable,
+                               new_users: BatchTable) -> Callable[[DataFrame, int], None]:
+    """What the sign-up stream does with one micro-batch of new requests."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         current = users().unionByName(new_users.read(before=batch_id))
@@ -102,7 +124,7 @@ def start_registration_stream(spark: SparkSession, source: str, users: Table,
         written = outcomes.read_batch(batch_id)
         new_users.write(account_plan.stored_users(written), batch_id)
 
-    return run(stream, per_batch, checkpoint, available_now)
+    return per_batch
 
 
 def start_login_stream(spark: SparkSession, source: str, users: Table,
@@ -117,13 +139,20 @@ def start_login_stream(spark: SparkSession, source: str, users: Table,
     """
     stream = request_stream(spark, source, "login_attempts", LOGIN_ATTEMPTS,
                             max_files_per_trigger)
+    handler = login_batch_handler(users, outcomes, new_sessions)
+    return run(stream, handler, checkpoint, available_now)
+
+
+def login_batch_handler(users: Table, outcomes: BatchTable,
+                        new_sessions: BatchTable) -> Callable[[DataFrame, int], None]:
+    """What the login stream does with one micro-batch of new attempts."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes.write(account_plan.open_sessions(batch, users()), batch_id)
         written = outcomes.read_batch(batch_id)
         new_sessions.write(account_plan.new_session_rows(written), batch_id)
 
-    return run(stream, per_batch, checkpoint, available_now)
+    return per_batch
 
 
 def start_logout_stream(spark: SparkSession, source: str, sessions: Table,
@@ -139,13 +168,20 @@ def start_logout_stream(spark: SparkSession, source: str, sessions: Table,
     """
     stream = request_stream(spark, source, "logout_requests", LOGOUT_REQUESTS,
                             max_files_per_trigger)
+    handler = logout_batch_handler(sessions, end_updates)
+    return run(stream, handler, checkpoint, available_now)
+
+
+def logout_batch_handler(sessions: Table,
+                         end_updates: BatchTable) -> Callable[[DataFrame, int], None]:
+    """What the logout stream does with one micro-batch of new logouts."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         closures = account_plan.session_closures(batch, sessions())
         end_updates.write(closures.select("session_token",
                                           F.col("session_end").alias("new_end")), batch_id)
 
-    return run(stream, per_batch, checkpoint, available_now)
+    return per_batch
 
 
 def sessions_with_logouts(sessions: DataFrame, end_updates: BatchTable) -> DataFrame:
