@@ -85,11 +85,10 @@ def id_ranges(column: str, lower: int, upper: int, parts: int) -> list[str]:
     below (and takes NULLs), the last is open above, so ids outside the
     bounds, gaps and values far beyond 32 bits are all read exactly once.
     """
-    parts = max(1, int(parts))
-    if parts == 1 or upper <= lower:
-        return ["1 = 1"]
     span = upper - lower
-    parts = min(parts, span)
+    parts = min(max(1, int(parts)), max(span, 1))
+    if parts == 1:
+        return ["1 = 1"]
     stride = span // parts
     bounds = [lower + stride * i for i in range(1, parts)]
     preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]
