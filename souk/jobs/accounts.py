@@ -18,7 +18,7 @@ from souk.operators.validation import with_account_constraints
 from souk.plans import accounts as plan
 from souk.plans import purchases as purchase_plan
 from souk.session import new_work_dir
-from souk.sources.accounts import AccountStore, id_bounds, read_in_ranges
+from souk.sources.accounts import ACCOUNT_TABLES, AccountStore, id_bounds, read_in_ranges
 from souk.sources.tables import TableFolder
 
 
@@ -201,6 +201,25 @@ def init_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return added
 
 
+def account_tables_create_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the missing account tables next to a copy of the users, then drop them.
+
+    One row per account table: whether it existed, whether it was created,
+    its rows once created, and whether it exists after the tables created
+    here are dropped again (newest first); existing tables are kept.
+    """
+    t = TableFolder(spark, tables_dir)
+    store = _store(spark, t, "users")
+    before = {name: store.exists(name) for name in ACCOUNT_TABLES}
+    created = set(store.create_missing())
+    rows = {name: store.read(name).count() for name in ACCOUNT_TABLES}
+    store.drop_created()
+    report = [(name, before[name], name in created, rows[name], store.exists(name))
+              for name in ACCOUNT_TABLES]
+    return spark.createDataFrame(report, "table_name string, existed_before boolean, "
+                                 "created boolean, rows bigint, exists_after_drop boolean")
+
+
 def account_table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The users table read as parallel ranges of user id."""
     users = TableFolder(spark, tables_dir).users

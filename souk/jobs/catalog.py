@@ -77,6 +77,25 @@ def catalog_exists_guard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return guarded_append(spark, products, table)
 
 
+def catalog_drop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop a catalog table stored from the products, then drop it again.
+
+    The second drop finds no table and is not an error.  One row per drop:
+    whether the table existed and how many rows it held before, and whether
+    it exists after.
+    """
+    products = TableFolder(spark, tables_dir).products
+    table = _stored_catalog(spark, products)
+    report = []
+    for step in ("drop", "drop_absent"):
+        existed = store.table_exists(spark, table)
+        rows = store.scan(spark, table).count() if existed else 0
+        store.drop_table(spark, table)
+        report.append((step, existed, rows, store.table_exists(spark, table)))
+    return spark.createDataFrame(report, "step string, existed_before boolean, "
+                                 "rows_before bigint, exists_after boolean")
+
+
 def guarded_append(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Append ``rows`` unless ``table`` is missing; report what happened as one row."""
     existed = store.table_exists(spark, table)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from souk.schemas import SESSIONS, USERS, VISITS
-from souk.sources.fs import path_exists
+from souk.sources.fs import delete_path, path_exists
 
 ACCOUNT_TABLES: dict[str, StructType] = {"users": USERS, "sessions": SESSIONS,
                                          "visits": VISITS}
@@ -25,6 +25,7 @@ class AccountStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created: list[str] = []
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -42,8 +43,21 @@ class AccountStore:
             if not self.exists(name):
                 self.spark.createDataFrame([], schema).write.parquet(self.path(name))
                 made.append(name)
+        self._created.extend(made)
         return made
 
+    def drop_created(self) -> list[str]:
+        """Drop, newest first, the tables this store created; returns their names.
+
+        Tables that existed before are never touched.
+        """
+        dropped = []
+        while self._created:
+            name = self._created.pop()
+            delete_path(self.spark, self.path(name))
+            dropped.append(name)
+        return dropped
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(ACCOUNT_TABLES[table]).parquet(self.path(table))
 
