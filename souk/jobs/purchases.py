@@ -83,7 +83,8 @@ def purchase_role_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For purchase callers with a valid session: may they buy?"""
     t = TableFolder(spark, tables_dir)
     req = distinct_requests(t.purchase_requests, "request_id", "session_token")
-    joined = S.attach_sessions(req, S.session_directory(t.sessions, t.users))
+    joined = S.attach_sessions(req, S.session_directory(t.sessions, t.users),
+                               hot_tokens=S.hot_tokens(t.purchase_requests))
     resolved = joined.where(S.session_status() == "ok")
     return plan.role_gate(resolved, (plan.BUYER_ROLE,))
 

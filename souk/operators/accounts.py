@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import ids
+from souk.operators.skew import default_buckets, hot_values, salted_left_join
 
 # Roles that may sign themselves up; admin accounts are made by operators.
 SELF_SERVICE_ROLES = ("seller", "customer")
@@ -60,18 +61,23 @@ def first_claims(requests: DataFrame, users: DataFrame, candidate: Column,
     candidate (a row where ``candidate`` holds) with a lower ``request_id``
     asks for it.  Rows that are not candidates claim nothing.  The earliest
     candidate per login is a hash aggregate (``min``), so a login requested
-    many times is reduced map-side; both joins are on the login, so the
-    requests are shuffled once for the two of them.
+    many times is reduced map-side; it is merged with the stored logins into
+    one row per login, and the requests are joined to that once, with hot
+    logins spread over several tasks (see :mod:`souk.operators.skew`).
     """
     first = (requests.where(candidate).groupBy(login_col)
              .agg(F.min("request_id").alias("_first_id")))
     stored = (users.select(F.col("user_login").alias(login_col))
               .distinct().withColumn("_stored", F.lit(True)))
-    marked = (requests.join(first, login_col, "left")
-              .join(stored, login_col, "left"))
+    claims = (first.join(stored, login_col, "full")
+              .withColumnRenamed(login_col, "_claimed"))
+    hot = hot_values(requests.select(login_col), [login_col])[login_col]
+    marked = salted_left_join(requests, claims, login_col, "_claimed", hot,
+                              F.col("request_id"), default_buckets(requests))
     taken = (F.coalesce(F.col("_stored"), F.lit(False))
              | F.coalesce(F.col("request_id") != F.col("_first_id"), F.lit(False)))
-    return marked.withColumn("login_taken", taken).drop("_first_id", "_stored")
+    return (marked.withColumn("login_taken", taken)
+            .drop("_first_id", "_stored", "_claimed"))
 
 
 def hash_password(password: Column, salt_source: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from souk.functions import ids
 from souk.functions import payload as J
 from souk.functions.clock import instant_literal
+from souk.operators.skew import default_buckets, salted_left_join
 from souk.schemas import CATALOG_COLUMNS, PRODUCT_FIELDS, PRODUCT_ROWS
 
 
@@ -84,20 +85,23 @@ def first_match(products: DataFrame) -> DataFrame:
                       for c in CATALOG_COLUMNS]))
 
 
-def attach_prices(requests: DataFrame, catalog: DataFrame, lookup: Column) -> DataFrame:
+def attach_prices(requests: DataFrame, catalog: DataFrame, lookup: Column,
+                  hot_products: list | None = None, buckets: int | None = None) -> DataFrame:
     """Left-join requests to the first-match catalog row of their product.
 
     ``lookup`` says which rows need a lookup; the others get NULL price and
     seller.  Adds ``product_found``, ``price`` and ``seller_id``.  The
-    product id must match exactly: case and spaces count.  A hot product is
-    a skewed key on the request side only (the catalog side holds one row
-    per id), which AQE's skew-join handling splits across tasks.
+    product id must match exactly: case and spaces count.  The catalog side
+    holds one row per id, so the rows of ``hot_products`` (and rows with no
+    lookup) are spread over salt buckets with the hot catalog rows copied
+    to each (see :mod:`souk.operators.skew`).
     """
     cat = (first_match(catalog)
            .select(F.col("product_id").alias("_pid"), "price", "seller_id",
                    F.lit(True).alias("product_found")))
     left = requests.withColumn("_lookup", F.when(lookup, F.col("product_id")))
-    joined = left.join(cat, left["_lookup"] == cat["_pid"], "left")
+    joined = salted_left_join(left, cat, "_lookup", "_pid", hot_products or [],
+                              F.col("request_id"), buckets or default_buckets(left))
     return (joined.withColumn("product_found", F.coalesce("product_found", F.lit(False)))
             .drop("_lookup", "_pid"))
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import tokens
+from souk.operators.skew import (DEFAULT_MIN_INPUT_BYTES, DEFAULT_SUPPORT, default_buckets,
+                                 hot_values, salted_left_join)
 
 SESSION_LIFETIME = "INTERVAL 24 HOURS"
 
@@ -59,24 +61,35 @@ def live_at(start: Column, end: Column, t: Column) -> Column:
 
 
 def attach_sessions(requests: DataFrame, directory: DataFrame,
-                    token_col: str = "session_token") -> DataFrame:
+                    token_col: str = "session_token", hot_tokens: list | None = None,
+                    buckets: int | None = None) -> DataFrame:
     """Left-join each request to the session its token names.
 
     Adds ``has_token`` (a token was sent) and ``session_found``, plus the
     directory columns.  Rows without a usable key are given a unique
     non-matching key, so NULL and malformed tokens do not pile up in one
-    shuffle partition; a hot session is split by AQE's skew-join handling.
+    shuffle partition; the rows of ``hot_tokens`` (see
+    :mod:`souk.operators.skew`) are spread over salt buckets.
     """
     key = tokens.token_key(F.col(token_col))
     left = (requests
             .withColumn("has_token", tokens.present(F.col(token_col)))
             .withColumn("_tk", tokens.join_key(key, F.col("request_id"))))
     right = directory.withColumnRenamed("session_token", "matched_token")
-    joined = left.join(right, left["_tk"] == right["token_key"], "left")
+    joined = salted_left_join(left, right, "_tk", "token_key", hot_tokens or [],
+                              F.col("request_id"), buckets or default_buckets(left))
     return (joined.withColumn("session_found", F.col("token_key").isNotNull())
             .drop("_tk"))
 
 
+def hot_tokens(requests: DataFrame, token_col: str = "session_token",
+               support: float | None = DEFAULT_SUPPORT,
+               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> list:
+    """Session token keys that carry a large share of ``requests`` (one scan)."""
+    probe = requests.select(tokens.token_key(F.col(token_col)).alias("token"))
+    return hot_values(probe, ["token"], support, min_input_bytes)["token"]
+
+
 def session_status(t: Column | None = None, check_user: bool = True) -> Column:
     """Status of the session check on rows from :func:`attach_sessions`.
 

@@ -29,7 +29,8 @@ OUTCOME_COLUMNS = ["request_id", "status", "product_id", "product_name",
 
 def _resolved(requests: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
     req = distinct_requests(requests, "request_id", "session_token", "payload", "received_at")
-    return S.attach_sessions(req, S.session_directory(sessions, users))
+    return S.attach_sessions(req, S.session_directory(sessions, users),
+                             hot_tokens=S.hot_tokens(requests))
 
 
 def add_products(requests: DataFrame, sessions: DataFrame, users: DataFrame,

@@ -18,3 +18,15 @@ def delete_path(spark: SparkSession, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(conf).delete(p, True)
+
+
+def input_bytes(df) -> int:
+    """Total size of the files a DataFrame reads (0 when it reads none)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(name)
+        total += int(p.getFileSystem(conf).getFileStatus(p).getLen())
+    return total
