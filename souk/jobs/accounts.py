@@ -38,6 +38,25 @@ def resolve_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.resolve_sessions(t.purchase_requests, t.sessions)
 
 
+def resolve_sessions_at_request_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session check of every purchase request at the time it was received."""
+    t = TableFolder(spark, tables_dir)
+    return plan.resolve_sessions_at_request_time(t.purchase_requests, t.sessions)
+
+
+def registration_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-up requests per outcome status."""
+    t = TableFolder(spark, tables_dir)
+    outcomes = plan.register_users(t.registration_requests, t.users)
+    return purchase_plan.status_counts(outcomes)
+
+
+def login_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login attempts per outcome status."""
+    t = TableFolder(spark, tables_dir)
+    return purchase_plan.status_counts(plan.open_sessions(t.login_attempts, t.users))
+
+
 def resolve_roles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The caller's role for every purchase request, or why it has none."""
     t = TableFolder(spark, tables_dir)

@@ -163,6 +163,13 @@ def catalog_rebuild_with_listings_job(spark: SparkSession, tables_dir: str) -> D
     return store.scan(spark, table).select(*CATALOG_COLUMNS)
 
 
+def listing_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing requests per outcome status."""
+    t = TableFolder(spark, tables_dir)
+    outcomes = listings.add_products(t.product_requests, t.sessions, t.users)
+    return outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
+
+
 def product_record_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog fields built for each accepted listing."""
     return listings.product_records(add_products_job(spark, tables_dir))

@@ -115,8 +115,13 @@ def seed_rows_to_add(seed_users: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def foreign_key_rows(sessions: DataFrame, visits: DataFrame, users: DataFrame) -> DataFrame:
-    """Every session and visit with ``has_user``: does its user exist?"""
-    known = users.select("user_id").distinct().withColumn("has_user", F.lit(True))
+    """Every session and visit with ``has_user``: does its user exist?
+
+    ``user_id`` is the users key, so the users side is joined as it is: both
+    sides are plain shuffles, which lets AQE split a user with very many
+    sessions or visits across tasks.
+    """
+    known = users.select("user_id").withColumn("has_user", F.lit(True))
     rows = (sessions.select(F.lit("sessions").alias("table_name"),
                             F.col("session_token").alias("row_key"), "user_id")
             .unionByName(visits.select(F.lit("visits").alias("table_name"),

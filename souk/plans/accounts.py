@@ -42,6 +42,20 @@ def resolve_sessions(requests: DataFrame, sessions: DataFrame,
                     F.when(F.col("status") == "ok", F.col("user_id")).alias("user_id")))
 
 
+def resolve_sessions_at_request_time(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """As :func:`resolve_sessions`, with the session lifetime and logout checked
+    at each request's own ``received_at`` (UTC wall time)."""
+    spark = requests.sparkSession
+    req = distinct_requests(requests, "request_id", "session_token", "received_at")
+    joined = S.attach_sessions(req, S.session_directory(sessions),
+                               hot_tokens=S.hot_tokens(requests))
+    t = utc_wall_time(spark, F.col("received_at"))
+    status = S.session_status(t, check_user=False)
+    return (joined.withColumn("status", status)
+            .select("request_id", "status",
+                    F.when(F.col("status") == "ok", F.col("user_id")).alias("user_id")))
+
+
 def resolve_roles(requests: DataFrame, sessions: DataFrame, users: DataFrame,
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Token to role: ``no_token``, ``invalid_session``, ``user_not_found``, else ``ok``."""
