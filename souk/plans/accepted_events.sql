@@ -27,7 +27,7 @@ first_row AS (
            row_number() OVER (PARTITION BY product_id ORDER BY created_at, seller_id, price) AS rn
     FROM products) WHERE rn = 1
 ),
-judged AS (
+decided AS (
   SELECT t.request_id, t.product_id, s.user_id, f.price, f.seller_id,
          CASE WHEN t.product_id IS NULL THEN 'invalid_request'
               WHEN NOT t.has_token THEN 'no_token'
@@ -50,5 +50,5 @@ SELECT request_id, status,
          || substr(h, 18, 3) || '-' || substr(h, 21, 12) END AS sell_id,
        CASE WHEN status = 'ok' THEN price END AS price,
        CASE WHEN status = 'ok' THEN seller_id END AS seller_id
-FROM (SELECT *, md5('souk/sale:' || CAST(request_id AS VARCHAR)) AS h FROM judged)
+FROM (SELECT *, md5('souk/sale:' || CAST(request_id AS VARCHAR)) AS h FROM decided)
 ) WHERE status = 'ok'

@@ -200,20 +200,20 @@ def register_users(requests: DataFrame, users: DataFrame) -> DataFrame:
            .when(too_long, "value_too_long"))
     staged = req.withColumn("pre_status", pre)
     marked = A.first_claims(staged, users, F.col("pre_status").isNull())
-    judged = marked.withColumn(
+    decided = marked.withColumn(
         "status", F.coalesce(F.col("pre_status"),
                              F.when(F.col("login_taken"), "duplicate_login").otherwise("ok")))
     # hashed before anything is written: plain passwords never reach storage
-    judged = judged.select(
+    decided = decided.select(
         "request_id", "status", "user_login", "user_role",
         F.when(F.col("status") == "ok",
                A.hash_password(F.col("user_password"), F.col("request_id")))
         .alias("password_hash")).checkpoint()
-    ok = judged.where(F.col("status") == "ok")
+    ok = decided.where(F.col("status") == "ok")
     numbered = A.assign_serial_ids(ok, "request_id", A.max_user_id(users))
     accepted = numbered.select("request_id", "status", "user_id", "user_login", "user_role",
                                "password_hash")
-    refused = judged.where(F.col("status") != "ok").select(
+    refused = decided.where(F.col("status") != "ok").select(
         "request_id", "status", F.lit(None).cast("bigint").alias("user_id"),
         "user_login", "user_role", F.lit(None).cast("string").alias("password_hash"))
     return accepted.unionByName(refused)

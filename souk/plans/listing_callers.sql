@@ -30,7 +30,7 @@ sess AS (
   WHERE regexp_full_match(lower(replace(session_token, '-', '')), '[0-9a-f]{32}')
   GROUP BY 1
 ),
-judged AS (
+decided AS (
   SELECT t.request_id, u.user_role,
          CASE WHEN NOT t.has_token THEN 'no_token'
               WHEN s.token_key IS NULL THEN 'invalid_session'
@@ -38,4 +38,4 @@ judged AS (
   FROM typed t LEFT JOIN sess s ON t.token_key = s.token_key
   LEFT JOIN users u ON s.user_id = u.user_id
 )
-SELECT request_id, status, CASE WHEN status = 'ok' THEN user_role END AS user_role FROM judged
+SELECT request_id, status, CASE WHEN status = 'ok' THEN user_role END AS user_role FROM decided

@@ -18,7 +18,7 @@ sess AS (
   WHERE regexp_full_match(lower(replace(session_token, '-', '')), '[0-9a-f]{32}')
   GROUP BY 1
 ),
-judged AS (
+decided AS (
   SELECT k.request_id, s.user_id, u.user_role,
          CASE WHEN NOT k.has_token THEN 'no_token'
               WHEN s.token_key IS NULL THEN 'invalid_session'
@@ -29,5 +29,5 @@ judged AS (
 SELECT request_id, status,
        CASE WHEN status = 'ok' THEN user_id END AS user_id,
        CASE WHEN status = 'ok' THEN user_role END AS user_role
-FROM judged
+FROM decided
 ) WHERE status = 'ok'

@@ -27,7 +27,7 @@ firsts AS (
   SELECT user_login, min(request_id) AS first_id FROM pre
   WHERE pre_status IS NULL GROUP BY user_login
 ),
-judged AS (
+decided AS (
   SELECT p.request_id, p.user_login, p.user_role,
          coalesce(p.pre_status,
                   CASE WHEN p.user_login IN (SELECT user_login FROM users)
@@ -41,4 +41,4 @@ SELECT request_id, status,
             THEN m + row_number() OVER (PARTITION BY status = 'ok' ORDER BY request_id) END
          AS user_id,
        user_login, user_role
-FROM judged, base
+FROM decided, base
