@@ -18,7 +18,7 @@ from souk.operators.validation import with_account_constraints
 from souk.plans import accounts as plan
 from souk.plans import purchases as purchase_plan
 from souk.session import new_work_dir
-from souk.sources.accounts import ACCOUNT_TABLES, AccountStore, id_bounds, read_in_ranges
+from souk.sources.accounts import ACCOUNT_TABLES, AccountStore, read_in_ranges
 from souk.sources.tables import TableFolder
 
 
@@ -242,9 +242,8 @@ def account_tables_create_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def account_table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The users table read as parallel ranges of user id."""
     users = TableFolder(spark, tables_dir).users
-    lower, upper = id_bounds(users, "user_id")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return read_in_ranges(users, "user_id", lower, upper, parts)
+    return read_in_ranges(users, "user_id", parts)
 
 
 # ---------------------------------------------------------------- whole chain

@@ -72,61 +72,35 @@ class AccountStore:
         (rows.select(*ACCOUNT_TABLES[table].names)
          .write.mode("append").parquet(self.path(table)))
 
-    def read_in_ranges(self, table: str, column: str, lower: int, upper: int,
-                       parts: int) -> DataFrame:
-        """Read ``table`` as ``parts`` ranges of ``column`` (see :func:`id_ranges`)."""
-        return read_in_ranges(self.read(table), column, lower, upper, parts)
+    def read_in_ranges(self, table: str, column: str, parts: int) -> DataFrame:
+        """Read ``table`` as ``parts`` ranges of ``column`` (see :func:`read_in_ranges`)."""
+        return read_in_ranges(self.read(table), column, parts)
 
 
-def read_in_ranges(table: DataFrame, column: str, lower: int, upper: int,
-                   parts: int) -> DataFrame:
-    """``table`` read as one filtered scan per id range, unioned.
+def read_in_ranges(table: DataFrame, column: str, parts: int) -> DataFrame:
+    """``table`` split into ``parts`` contiguous ranges of ``column``, one per task.
 
-    Each range reads only the row groups whose statistics overlap it, and
-    the ranges run as separate tasks.
+    A file table is read once, in parallel by file splits, and range-
+    partitioned on ``column``; the range bounds come from a sample of the
+    ids, so the ranges hold similar row counts whatever the gaps between
+    ids.  Every row lands in exactly one range, NULL ids in the first.
     """
-    pieces = [table.where(cond) for cond in id_ranges(column, lower, upper, parts)]
-    out = pieces[0]
-    for piece in pieces[1:]:
-        out = out.unionByName(piece)
-    return out
-
-
-def id_ranges(column: str, lower: int, upper: int, parts: int) -> list[str]:
-    """SQL predicates splitting ``column`` into ``parts`` ranges that cover every row.
-
-    ``lower`` and ``upper`` only set the stride: the first range is open
-    below (and takes NULLs), the last is open above, so ids outside the
-    bounds, gaps and values far beyond 32 bits are all read exactly once.
-    """
-    span = upper - lower
-    parts = min(max(1, int(parts)), max(span, 1))
-    if parts == 1:
-        return ["1 = 1"]
-    stride = span // parts
-    bounds = [lower + stride * i for i in range(1, parts)]
-    preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"{column} >= {lo} AND {column} < {hi}")
-    preds.append(f"{column} >= {bounds[-1]}")
-    return preds
+    return table.repartitionByRange(max(1, int(parts)), F.col(column))
 
 
 def read_jdbc_in_ranges(spark: SparkSession, url: str, table: str, column: str,
                         lower: int, upper: int, parts: int,
                         properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a database table in parallel, one task per id range."""
-    return spark.read.jdbc(url, table, predicates=id_ranges(column, lower, upper, parts),
-                           properties=properties or {})
+    """Read a database table in parallel, one query per range of ``column``.
+
+    ``lower`` and ``upper`` only set the stride: Spark's first range is open
+    below and its last open above, so no row outside the bounds is lost.
+    """
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=parts, properties=properties or {})
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str,
                 properties: dict[str, str] | None = None) -> None:
     """Insert rows into a database table."""
     rows.write.jdbc(url, table, mode="append", properties=properties or {})
-
-
-def id_bounds(df: DataFrame, column: str) -> tuple[int, int]:
-    """Smallest and largest value of ``column``, as the stride bounds of a split read."""
-    row = df.agg(F.min(column), F.max(column)).first()
-    return int(row[0] or 0), int(row[1] or 0)

@@ -6,14 +6,13 @@ import hashlib
 import re
 import uuid
 
-import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from souk.functions import ids, tokens
 from souk.functions import payload as J
-from souk.sources.accounts import id_ranges
+from souk.sources.accounts import read_in_ranges
 
 UUID_TEXT = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-8[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
 
@@ -95,16 +94,12 @@ def test_decimal_text_rule(spark):
     assert got == want
 
 
-@settings(max_examples=60, deadline=None)
-@given(ids_=st.lists(st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)), max_size=30),
-       lower=st.integers(-2**40, 2**40), width=st.integers(0, 2**45),
-       parts=st.integers(1, 40))
-def test_id_ranges_read_every_value_exactly_once(ids_, lower, width, parts):
-    preds = id_ranges("v", lower, lower + width, parts)
-    con = duckdb.connect()
-    con.execute("CREATE TABLE t (v BIGINT)")
-    if ids_:
-        con.executemany("INSERT INTO t VALUES (?)", [(v,) for v in ids_])
-    hits = " + ".join(f"CASE WHEN {p} THEN 1 ELSE 0 END" for p in preds)
-    counts = [r[0] for r in con.execute(f"SELECT {hits} FROM t").fetchall()]
-    assert counts == [1] * len(ids_), preds
+@settings(max_examples=15, deadline=None)
+@given(ids_=st.lists(st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)), max_size=40),
+       parts=st.integers(1, 12))
+def test_range_reads_keep_every_row_once(spark, ids_, parts):
+    rows = [(v, f"login{i}") for i, v in enumerate(ids_)]
+    table = spark.createDataFrame(rows, "user_id bigint, user_login string")
+    split = read_in_ranges(table, "user_id", parts)
+    assert sorted(split.collect(), key=str) == sorted(table.collect(), key=str)
+    assert split.rdd.getNumPartitions() <= max(parts, 1)
