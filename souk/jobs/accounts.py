@@ -248,26 +248,37 @@ def account_table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole chain
 
-def account_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def account_lifecycle(store: AccountStore, registrations: DataFrame, logins: DataFrame,
+                      purchases: DataFrame, logouts: DataFrame, products: DataFrame
+                      ) -> DataFrame:
     """Sign-up, login, purchase and logout, each on the tables the last one left.
 
-    One row per stage and distinct request with that stage's status.
+    ``store`` holds the users and sessions tables; new users and sessions
+    are appended to it, and the closed-sessions snapshot is written next to
+    it.  One row per stage and distinct request with that stage's status.
     """
-    t = TableFolder(spark, tables_dir)
-    store = _store(spark, t, "users", "sessions")
-    registered = _register(spark, t, store)
+    registered = write_once(plan.register_users(registrations, store.read("users")),
+                            "registration-outcomes")
+    store.append("users", plan.stored_users(registered))
     users = store.read("users")
-    logged_in = _login(spark, t, store, users)
+    logged_in = write_once(plan.open_sessions(logins, users), "login-outcomes")
+    store.append("sessions", plan.new_session_rows(logged_in))
     sessions = store.read("sessions")
-    bought = write_once(purchase_plan.process_purchases(
-        t.purchase_requests, sessions, users, t.products), "purchase-outcomes")
-    # the logout stage writes the closed-sessions snapshot
-    write_once(plan.close_sessions(t.logout_requests, sessions), "sessions-closed")
-    logged_out = plan.logout_outcomes(t.logout_requests, sessions)
-    stage = [("register", registered), ("login", logged_in), ("purchase", bought),
-             ("logout", logged_out)]
+    bought = write_once(purchase_plan.process_purchases(purchases, sessions, users, products),
+                        "purchase-outcomes")
+    write_once(plan.close_sessions(logouts, sessions), "sessions-closed")
+    logged_out = plan.logout_outcomes(logouts, sessions)
     out = None
-    for name, df in stage:
+    for name, df in (("register", registered), ("login", logged_in), ("purchase", bought),
+                     ("logout", logged_out)):
         part = df.select(F.lit(name).alias("stage"), "request_id", "status")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def account_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account chain over the tables of the folder (see :func:`account_lifecycle`)."""
+    t = TableFolder(spark, tables_dir)
+    store = _store(spark, t, "users", "sessions")
+    return account_lifecycle(store, t.registration_requests, t.login_attempts,
+                             t.purchase_requests, t.logout_requests, t.products)
