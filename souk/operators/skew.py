@@ -2,18 +2,20 @@
 
 A hot product, a heavy buyer's session or a login hammered by retries can
 hold a third of a request table.  In a plain shuffle join every row of such
-a key lands in one task.  Here the hot keys are found first, in one scan,
-with Spark's frequent-items sketch (``DataFrame.stat.freqItems``): it
-returns every value whose share of the rows is above ``support``, plus
-possibly a few that are not, and never more than ``1 / support`` values, so
-the list has a proven size bound.  Rows of a hot key (and rows with a NULL
-key, which can never match) are then spread over ``buckets`` salt values,
-and the dimension rows of the hot keys are copied once per salt value;
-every other row keeps salt 0 and joins as before.
+a key lands in one task.  Here the hot keys are found first with one
+aggregate: the values of each key column are counted (a hash aggregate
+with a map-side partial step) and those holding at least ``support`` of the
+rows are kept.  No more than ``1 / support`` values per column can reach
+that share, so the list has a proven size bound.  Rows of a hot key (and
+rows with a NULL key, which can never match) are then spread over
+``buckets`` salt values, and the dimension rows of the hot keys are copied
+once per salt value; every other row keeps salt 0 and joins as before.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,23 +29,31 @@ DEFAULT_MIN_INPUT_BYTES = 64 * 1024 * 1024
 
 
 def hot_values(df: DataFrame, columns: list[str], support: float | None = DEFAULT_SUPPORT,
-               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> dict[str, list]:
-    """Candidate hot values of each column in one pass over ``df``.
+               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> dict[str, list[str]]:
+    """Values of each (string) column that hold at least ``support`` of the rows.
 
-    At most ``1 / support`` values per column; NULL is left out.  Nothing is
-    scanned (and no value is hot) when ``support`` is None or ``df`` reads
-    less than ``min_input_bytes`` of files.
+    Exact, and at most ``1 / support`` values per column; NULL is left out.
+    Nothing is scanned (and no value is hot) when ``support`` is None or
+    ``df`` reads less than ``min_input_bytes`` of files.
     """
+    empty: dict[str, list[str]] = {c: [] for c in columns}
     if not columns or not support or input_bytes(df) < min_input_bytes:
-        return {c: [] for c in columns}
-    row = df.stat.freqItems(columns, support).first()
-    out = {}
-    for c in columns:
-        values = [v for v in (row[f"{c}_freqItems"] or []) if v is not None]
-        if len(values) > int(1 / support) + 1:
-            raise ValueError(f"frequent-items result for {c} exceeds its bound")
-        out[c] = values
-    return out
+        return empty
+    total = df.count()
+    threshold = max(1, math.ceil(support * total))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
+                                for c in columns]))
+    counts = (df.select(pairs.alias("kv")).select("kv.k", "kv.v")
+              .where(F.col("v").isNotNull())
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= threshold))
+    bound = len(columns) * int(1 / support)
+    rows = counts.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError("hot-key list exceeds its bound")
+    for row in rows:
+        empty[row.k].append(row.v)
+    return empty
 
 
 def default_buckets(df: DataFrame) -> int:
