@@ -22,11 +22,22 @@ class BatchTable:
         self.path = path
         self.schema = schema
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write (or, on replay, replace) the rows of micro-batch ``batch_id``."""
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
+
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Write the rows of micro-batch ``batch_id`` unless it was written before.
+
+        A file job's output appears only when the job commits, so a batch
+        folder that exists holds a complete earlier write of the same batch
+        (a replay after a failure), which is kept as it is: nothing is
+        written twice and nothing is deleted.  Returns whether it wrote.
+        """
+        if path_exists(self.spark, self.batch_path(batch_id)):
+            return False
         (rows.select(*self.schema.names).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(self.path))
+         .write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.path))
+        return True
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of batches before ``before``; partitions are pruned."""
@@ -39,7 +50,9 @@ class BatchTable:
         return df.select(*self.schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows written by micro-batch ``batch_id``."""
+        """The rows written by micro-batch ``batch_id`` (none if it wrote none)."""
+        if not path_exists(self.spark, self.batch_path(batch_id)):
+            return self.spark.createDataFrame([], self.schema)
         full = StructType(self.schema.fields + [StructField(BATCH_COLUMN, LongType())])
         df = self.spark.read.schema(full).parquet(self.path)
         return df.where(F.col(BATCH_COLUMN) == batch_id).select(*self.schema.names)

@@ -271,3 +271,17 @@ def test_replayed_batches_change_nothing(spark, work, folder):
     sent = messages.read().count()
     buy(purchases, 3)
     assert messages.read().count() == sent
+
+
+def test_replayed_login_batch_keeps_its_sessions(spark, work, folder):
+    t = TableFolder(spark, folder)
+    outcomes = BatchTable(spark, os.path.join(work, "outcomes"), LOGIN_OUTCOMES)
+    sessions = BatchTable(spark, os.path.join(work, "sessions"), SESSIONS)
+    handler = P.login_batch_handler(lambda: t.users, outcomes, sessions)
+    attempts = read_table(spark, folder, "login_attempts")
+    handler(attempts, 5)
+    first = rows_of(sessions.read())
+    handler(attempts, 5)
+    assert rows_of(sessions.read()) == first
+    assert rows_of(outcomes.read().where(F.col("status") == "ok").select("session_token")) == \
+        rows_of(sessions.read().select("session_token"))
