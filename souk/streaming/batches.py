@@ -12,6 +12,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from souk.sources.fs import path_exists
 
 BATCH_COLUMN = "stream_batch"
+# Upper bound on the files one micro-batch takes, so a stream started on a
+# large backlog works through it in batches of bounded size.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
 class BatchTable:
@@ -62,12 +65,13 @@ def request_stream(spark: SparkSession, folder: str, table: str, schema: StructT
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The files ``<folder>/<table>*.parquet`` as a stream, repeats dropped.
 
-    New files that appear in ``folder`` are picked up in later micro-batches.
+    New files that appear in ``folder`` are picked up in later micro-batches;
+    each micro-batch takes at most ``max_files_per_trigger`` files.
     """
+    limit = max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
     reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+              .option("pathGlobFilter", f"{table}*.parquet")
+              .option("maxFilesPerTrigger", str(limit)))
     return reader.parquet(folder).dropDuplicates(["request_id"])
 
 
