@@ -69,7 +69,8 @@ def _session_stage(spark: SparkSession, requests: DataFrame, sessions: DataFrame
 def process_purchases(requests: DataFrame, sessions: DataFrame, users: DataFrame,
                       products: DataFrame, at_request_time: bool = False,
                       skew_support: float | None = DEFAULT_SUPPORT,
-                      skew_min_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> DataFrame:
+                      skew_min_bytes: int = DEFAULT_MIN_INPUT_BYTES,
+                      hot: dict[str, list] | None = None) -> DataFrame:
     """One outcome row per distinct purchase request.
 
     With ``at_request_time`` the session must also be live (24-hour lifetime,
@@ -77,11 +78,15 @@ def process_purchases(requests: DataFrame, sessions: DataFrame, users: DataFrame
     right after the token lookup.  Tokens and products holding more than
     ``skew_support`` of the requests are spread over several tasks in the
     joins; the scan that finds them runs when the requests read at least
-    ``skew_min_bytes`` of files (``skew_support=None`` turns it off).
+    ``skew_min_bytes`` of files (``skew_support=None`` turns it off).  Hot
+    keys found earlier (by :func:`hot_keys`, say once a day) can be passed
+    as ``hot`` to skip that scan; they only steer the work, never the answer.
     Columns: see :data:`OUTCOME_COLUMNS`.
     """
     spark = requests.sparkSession
-    hot = hot_keys(requests, skew_support, skew_min_bytes)
+    if hot is None:
+        hot = hot_keys(requests, skew_support, skew_min_bytes)
+    hot = {"token": list(hot.get("token", [])), "product": list(hot.get("product", []))}
     staged = _session_stage(spark, requests, sessions, users, at_request_time, hot["token"])
     priced = P.attach_prices(staged, products, F.col("payload_ok"), hot["product"])
     role_ok = F.coalesce(F.col("user_role") == BUYER_ROLE, F.lit(False))
