@@ -187,7 +187,7 @@ def test_logout_stream_equals_close_sessions_with_late_rows(spark, work, folder)
     os.makedirs(source)
     files = split_requests(folder, "logout_requests", source)
     # the last file also carries a logout of the first file's session, older
-    # than every other: a late row that must not win
+    # than every other: a late row, made up for the test, that must not win
     path, chunk = files[-1]
     first = files[0][1].slice(0, 1)
     late = first.set_column(0, "request_id", pa.array([1], pa.int64()))
