@@ -31,7 +31,8 @@ def purchase_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_events(messages.read())
 
 
-def listing_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_stream_job(spark: SparkSession, tables_dir: str,
+                       at_request_time: bool = False) -> DataFrame:
     """Listing outcomes of the stream; accepted listings join a catalog of the products."""
     t = TableFolder(spark, tables_dir)
     work = new_work_dir(spark, "listing-stream")
@@ -39,10 +40,16 @@ def listing_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog_store.create_or_replace(t.products, table, f"{work}/catalog")
     outcomes = BatchTable(spark, f"{work}/outcomes", LISTING_OUTCOMES)
     P.start_listing_stream(spark, tables_dir, lambda: t.sessions, lambda: t.users, table,
-                           outcomes, f"{work}/checkpoint", at=run_instant()).awaitTermination()
+                           outcomes, f"{work}/checkpoint", at=run_instant(),
+                           at_request_time=at_request_time).awaitTermination()
     return outcomes.read()
 
 
+def listing_stream_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing stream with sessions checked at each request's own time."""
+    return listing_stream_job(spark, tables_dir, at_request_time=True)
+
+
 def registration_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign-up outcomes of the stream; accepted users are appended as it goes."""
     t = TableFolder(spark, tables_dir)

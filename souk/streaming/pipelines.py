@@ -65,7 +65,8 @@ def start_listing_stream(spark: SparkSession, source: str, sessions: Table, user
                          catalog_table: str, outcomes: BatchTable, checkpoint: str,
                          at: dt.datetime | None = None,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         at_request_time: bool = False) -> StreamingQuery:
     """Listing outcomes as listing requests arrive; accepted ones join the catalog.
 
     Outcomes are written first and the catalog rows derived from them.  The
@@ -74,19 +75,25 @@ def start_listing_stream(spark: SparkSession, source: str, sessions: Table, user
     """
     stream = request_stream(spark, source, "product_requests", PRODUCT_REQUESTS,
                             max_files_per_trigger)
-    handler = listing_batch_handler(spark, sessions, users, catalog_table, outcomes, at)
+    handler = listing_batch_handler(spark, sessions, users, catalog_table, outcomes, at,
+                                    at_request_time)
     return run(stream, handler, checkpoint, available_now)
 
 
 def listing_batch_handler(spark: SparkSession, sessions: Table, users: Table,
                           catalog_table: str, outcomes: BatchTable,
-                          at: dt.datetime | None = None) -> Callable[[DataFrame, int], None]:
-    """What the listing stream does with one micro-batch of new requests."""
+                          at: dt.datetime | None = None,
+                          at_request_time: bool = False) -> Callable[[DataFrame, int], None]:
+    """What the listing stream does with one micro-batch of new requests.
+
+    With ``at_request_time`` a session must be live when each request was
+    received, as in :func:`souk.plans.listings.add_products`.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if not catalog_store.table_exists(spark, catalog_table):
             raise catalog_store.CatalogMissingError(catalog_table)
-        result = listing_plan.add_products(batch, sessions(), users())
+        result = listing_plan.add_products(batch, sessions(), users(), at_request_time)
         outcomes.write(result, batch_id)
         written = outcomes.read_batch(batch_id)
         rows = listing_plan.catalog_rows_of(written, at or run_instant())
