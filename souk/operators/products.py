@@ -100,7 +100,7 @@ def attach_prices(requests: DataFrame, catalog: DataFrame, lookup: Column,
            .select(F.col("product_id").alias("_pid"), "price", "seller_id",
                    F.lit(True).alias("product_found")))
     left = requests.withColumn("_lookup", F.when(lookup, F.col("product_id")))
-    joined = salted_left_join(left, cat, "_lookup", "_pid", hot_products or [],
+    joined = salted_left_join(left, cat, "_lookup", "_pid", hot_products,
                               F.col("request_id"), buckets or default_buckets(left))
     return (joined.withColumn("product_found", F.coalesce("product_found", F.lit(False)))
             .drop("_lookup", "_pid"))

@@ -30,8 +30,8 @@ def session_directory(sessions: DataFrame, users: DataFrame | None = None) -> Da
     ``session_end`` and, when ``users`` is given, ``user_exists`` and
     ``user_role``.  Tokens that are not UUIDs can never be matched and are
     left out.  The final aggregate makes the key unique and leaves the
-    result hash-partitioned on ``token_key``, which is the partitioning the
-    request join needs, so only the request side is shuffled for it.
+    result hash-partitioned on ``token_key``; a plain request join (no hot
+    tokens) reuses that partitioning and shuffles only the request side.
     """
     s = (sessions
          .withColumn("token_key", tokens.token_key(F.col("session_token")))
@@ -76,7 +76,7 @@ def attach_sessions(requests: DataFrame, directory: DataFrame,
             .withColumn("has_token", tokens.present(F.col(token_col)))
             .withColumn("_tk", tokens.join_key(key, F.col("request_id"))))
     right = directory.withColumnRenamed("session_token", "matched_token")
-    joined = salted_left_join(left, right, "_tk", "token_key", hot_tokens or [],
+    joined = salted_left_join(left, right, "_tk", "token_key", hot_tokens,
                               F.col("request_id"), buckets or default_buckets(left))
     return (joined.withColumn("session_found", F.col("token_key").isNotNull())
             .drop("_tk"))
@@ -84,8 +84,9 @@ def attach_sessions(requests: DataFrame, directory: DataFrame,
 
 def hot_tokens(requests: DataFrame, token_col: str = "session_token",
                support: float | None = DEFAULT_SUPPORT,
-               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> list:
-    """Session token keys that carry a large share of ``requests`` (one scan)."""
+               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> list | None:
+    """Session token keys that carry a large share of ``requests`` (one scan);
+    None when the requests are too small for any key to skew."""
     probe = requests.select(tokens.token_key(F.col(token_col)).alias("token"))
     return hot_values(probe, ["token"], support, min_input_bytes)["token"]
 

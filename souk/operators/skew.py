@@ -29,16 +29,17 @@ DEFAULT_MIN_INPUT_BYTES = 64 * 1024 * 1024
 
 
 def hot_values(df: DataFrame, columns: list[str], support: float | None = DEFAULT_SUPPORT,
-               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> dict[str, list[str]]:
+               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> dict[str, list[str] | None]:
     """Values of each (string) column that hold at least ``support`` of the rows.
 
     Exact, and at most ``1 / support`` values per column; NULL is left out.
-    Nothing is scanned (and no value is hot) when ``support`` is None or
-    ``df`` reads less than ``min_input_bytes`` of files.
+    Nothing is scanned when ``support`` is None or ``df`` reads less than
+    ``min_input_bytes`` of files; each column then maps to None (too small
+    to skew), which is not the same as an empty list (scanned, none hot).
     """
-    empty: dict[str, list[str]] = {c: [] for c in columns}
     if not columns or not support or input_bytes(df) < min_input_bytes:
-        return empty
+        return {c: None for c in columns}
+    empty: dict[str, list[str] | None] = {c: [] for c in columns}
     total = df.count()
     threshold = max(1, math.ceil(support * total))
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
@@ -62,23 +63,27 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     hot: list, spread: Column, buckets: int) -> DataFrame:
+                     hot: list | None, spread: Column, buckets: int) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, hot keys spread out.
 
+    ``hot`` is None for inputs too small to skew (a plain join, which can
+    reuse the partitioning of a dimension side that is already keyed), else
+    the hot keys, possibly none; NULL keys are spread in any case.
     ``spread`` is a per-row value of ``left`` (a request id) that picks the
-    salt of a hot row.  ``right`` must hold at most one row per key for the
-    hot keys (a dimension), so copying those rows changes no result.
+    salt of a spread row.  ``right`` must hold at most one row per key for
+    the hot keys (a dimension), so copying those rows changes no result.
     """
-    if not hot or buckets <= 1:
-        left = left.withColumn("_salt", F.lit(0))
-        right = right.withColumn("_salt", F.lit(0))
-    else:
-        key = F.col(left_key)
-        is_hot = key.isNull() | key.isin(hot)
-        left = left.withColumn(
-            "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(buckets))).otherwise(0))
+    if hot is None or buckets <= 1:
+        return left.join(right, left[left_key] == right[right_key], "left")
+    key = F.col(left_key)
+    is_hot = key.isNull() | key.isin(hot) if hot else key.isNull()
+    left = left.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(buckets))).otherwise(0))
+    if hot:
         copies = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
         right = right.withColumn("_salt", F.explode(F.coalesce(copies, F.array(F.lit(0)))))
+    else:
+        right = right.withColumn("_salt", F.lit(0))
     right = right.withColumnRenamed("_salt", "_rsalt")
     cond = (left[left_key] == right[right_key]) & (left["_salt"] == right["_rsalt"])
     return left.join(right, cond, "left").drop("_salt", "_rsalt")

@@ -16,7 +16,7 @@ REGISTRATION_ROLES = ("admin", "seller", "customer")
 MAX_ACCOUNT_TEXT = 255
 
 
-def _doc(df: DataFrame) -> Column:
+def _doc() -> Column:
     return J.parse(F.col("payload"))
 
 
@@ -26,7 +26,7 @@ def with_purchase_fields(requests: DataFrame) -> DataFrame:
     A body is valid when it is a JSON object whose ``product_id`` is a JSON
     string, of any form (empty, padded, any case).  Other keys are ignored.
     """
-    doc = _doc(requests)
+    doc = _doc()
     return (requests
             .withColumn("_doc", doc)
             .withColumn("product_id", J.string_value(F.col("_doc"), "product_id"))
@@ -49,7 +49,7 @@ def with_listing_fields(requests: DataFrame, narrow_price: bool = False) -> Data
     if narrow_price:
         price = price.cast("float").cast("double")
     out = (requests
-           .withColumn("_doc", _doc(requests))
+           .withColumn("_doc", _doc())
            .withColumn("product_name", J.string_value(d, "product_name"))
            .withColumn("product_description", J.string_value(d, "product_description"))
            .withColumn("category", J.string_value(d, "category"))
@@ -76,7 +76,7 @@ def with_coerced_listing_fields(requests: DataFrame, narrow_price: bool = False)
                    .when(~J.has_key(d, "product_description"), F.lit(""))
                    .otherwise(J.string_value(d, "product_description")))
     return (requests
-            .withColumn("_doc", _doc(requests))
+            .withColumn("_doc", _doc())
             .withColumn("price", F.when(J.is_object(d), price))
             .withColumn("product_description", description)
             .drop("_doc"))
@@ -91,7 +91,7 @@ def with_account_fields(requests: DataFrame, with_role: bool = True) -> DataFram
     """
     d = F.col("_doc")
     out = (requests
-           .withColumn("_doc", _doc(requests))
+           .withColumn("_doc", _doc())
            .withColumn("user_login", J.string_value(d, "user_login"))
            .withColumn("user_password", J.string_value(d, "user_password")))
     ok = F.col("user_login").isNotNull() & F.col("user_password").isNotNull()
@@ -118,7 +118,7 @@ def with_account_constraints(requests: DataFrame) -> DataFrame:
     too_long = (F.coalesce(F.char_length(login) > MAX_ACCOUNT_TEXT, F.lit(False))
                 | F.coalesce(F.char_length(role) > MAX_ACCOUNT_TEXT, F.lit(False)))
     return (requests
-            .withColumn("_doc", _doc(requests))
+            .withColumn("_doc", _doc())
             .withColumn("is_object", J.is_object(d))
             .withColumn("constraint_status",
                         F.when(missing, "value_missing").when(too_long, "value_too_long")

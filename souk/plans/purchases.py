@@ -55,7 +55,7 @@ def hot_keys(requests: DataFrame, support: float | None,
 
 
 def _session_stage(spark: SparkSession, requests: DataFrame, sessions: DataFrame,
-                   users: DataFrame, at_request_time: bool, hot: list) -> DataFrame:
+                   users: DataFrame, at_request_time: bool, hot: list | None) -> DataFrame:
     req = with_purchase_fields(distinct_requests(
         requests, "request_id", "session_token", "payload", "received_at"))
     directory = S.session_directory(sessions, users)
@@ -86,7 +86,7 @@ def process_purchases(requests: DataFrame, sessions: DataFrame, users: DataFrame
     spark = requests.sparkSession
     if hot is None:
         hot = hot_keys(requests, skew_support, skew_min_bytes)
-    hot = {"token": list(hot.get("token", [])), "product": list(hot.get("product", []))}
+    hot = {"token": hot.get("token"), "product": hot.get("product")}
     staged = _session_stage(spark, requests, sessions, users, at_request_time, hot["token"])
     priced = P.attach_prices(staged, products, F.col("payload_ok"), hot["product"])
     role_ok = F.coalesce(F.col("user_role") == BUYER_ROLE, F.lit(False))

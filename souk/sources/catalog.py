@@ -88,6 +88,20 @@ def scan(spark: SparkSession, table: str) -> DataFrame:
                        else F.col(c) for c in CATALOG_COLUMNS])
 
 
+def fresh_scan(spark: SparkSession, table: str):
+    """A callable that reads ``table`` anew on every call.
+
+    Streams take their catalog this way, so each micro-batch sees the rows
+    appended since the last one (the cached file listing is refreshed).
+    """
+
+    def read() -> DataFrame:
+        spark.catalog.refreshTable(table)
+        return scan(spark, table)
+
+    return read
+
+
 def catalog_json(rows: DataFrame) -> Column:
     """A catalog row as a JSON object: keys in table order, NULL fields left
     out, times as ISO-8601 UTC text cut to the millisecond."""
