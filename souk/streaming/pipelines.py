@@ -69,9 +69,9 @@ def start_listing_stream(spark: SparkSession, source: str, sessions: Table, user
                          at_request_time: bool = False) -> StreamingQuery:
     """Listing outcomes as listing requests arrive; accepted ones join the catalog.
 
-    Outcomes are written first and the catalog rows derived from them.  The
-    append skips product ids the catalog already holds, so a replayed batch
-    adds nothing twice (product ids derive from request ids).
+    Outcomes are written first and the catalog rows derived from them.  A
+    replayed batch appends only the product ids the catalog does not hold
+    yet, so nothing is added twice (product ids derive from request ids).
     """
     stream = request_stream(spark, source, "product_requests", PRODUCT_REQUESTS,
                             max_files_per_trigger)
@@ -94,12 +94,18 @@ def listing_batch_handler(spark: SparkSession, sessions: Table, users: Table,
         if not catalog_store.table_exists(spark, catalog_table):
             raise catalog_store.CatalogMissingError(catalog_table)
         result = listing_plan.add_products(batch, sessions(), users(), at_request_time)
-        outcomes.write(result, batch_id)
+        replay = not outcomes.write(result, batch_id)
         written = outcomes.read_batch(batch_id)
         rows = listing_plan.catalog_rows_of(written, at or run_instant())
-        spark.catalog.refreshTable(catalog_table)
-        present = spark.table(catalog_table).select("product_id")
-        catalog_store.append(rows.join(present, "product_id", "left_anti"), catalog_table)
+        if replay:
+            # The outcomes were committed by an earlier attempt of this batch,
+            # which may have appended some rows already: add only the missing
+            # ones.  A first attempt cannot have appended anything, as the
+            # append comes after the outcome commit, so it skips this scan.
+            spark.catalog.refreshTable(catalog_table)
+            present = spark.table(catalog_table).select("product_id")
+            rows = rows.join(present, "product_id", "left_anti")
+        catalog_store.append(rows, catalog_table)
 
     return per_batch
 
