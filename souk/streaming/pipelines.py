@@ -24,6 +24,7 @@ from souk.plans import purchases as purchase_plan
 from souk.schemas import (LOGIN_ATTEMPTS, LOGOUT_REQUESTS, PRODUCT_REQUESTS,
                           PURCHASE_REQUESTS, REGISTRATION_REQUESTS)
 from souk.sources import catalog as catalog_store
+from souk.sources import sinks
 from souk.streaming.batches import BatchTable, request_stream, run
 
 Table = Callable[[], DataFrame]
@@ -36,27 +37,34 @@ SESSION_END_UPDATES = StructType([StructField("session_token", StringType()),
 def start_purchase_stream(spark: SparkSession, source: str, sessions: Table, users: Table,
                           products: Table, messages: BatchTable, checkpoint: str,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          kafka_servers: str | None = None) -> StreamingQuery:
     """Priced purchase events as purchase requests arrive.
 
     Each micro-batch is priced against the catalog as it is when the batch
     runs (``products`` is called per batch).  Accepted requests become
     keyless JSON messages in ``messages``; refused ones leave no trace.
+    With ``kafka_servers`` each batch's messages are also published to the
+    purchases topic; Kafka delivery is at least once, and a repeated message
+    carries the same ``sell_id``.
     """
     stream = request_stream(spark, source, "purchase_requests", PURCHASE_REQUESTS,
                             max_files_per_trigger)
-    handler = purchase_batch_handler(sessions, users, products, messages)
+    handler = purchase_batch_handler(sessions, users, products, messages, kafka_servers)
     return run(stream, handler, checkpoint, available_now)
 
 
 def purchase_batch_handler(sessions: Table, users: Table, products: Table,
-                           messages: BatchTable) -> Callable[[DataFrame, int], None]:
+                           messages: BatchTable, kafka_servers: str | None = None
+                           ) -> Callable[[DataFrame, int], None]:
     """What the purchase stream does with one micro-batch of new requests."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes = purchase_plan.process_purchases(batch, sessions(), users(), products())
         events = purchase_plan.accepted_events(outcomes)
         messages.write(purchase_plan.encode_events(events), batch_id)
+        if kafka_servers:
+            sinks.publish_to_kafka(messages.read_batch(batch_id), kafka_servers)
 
     return per_batch
 
