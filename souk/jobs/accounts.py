@@ -277,7 +277,11 @@ def account_lifecycle(store: AccountStore, registrations: DataFrame, logins: Dat
 
 
 def account_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The account chain over the tables of the folder (see :func:`account_lifecycle`)."""
+    """Sign-up, login, purchase and logout as one chain over the folder's tables.
+
+    Each stage runs on the tables the stages before it updated; one status
+    row per stage and request (see :func:`account_lifecycle`).
+    """
     t = TableFolder(spark, tables_dir)
     store = _store(spark, t, "users", "sessions")
     return account_lifecycle(store, t.registration_requests, t.login_attempts,

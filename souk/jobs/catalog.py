@@ -147,7 +147,7 @@ def add_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_products_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As :func:`add_products_job`, refusing sessions not live at request time."""
+    """Listing outcomes with sessions refused when not live at request time."""
     return _listing_run(spark, tables_dir, at_request_time=True)[0]
 
 

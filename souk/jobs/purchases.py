@@ -28,7 +28,7 @@ def process_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def process_purchases_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As :func:`process_purchases_job`, refusing sessions not live at request time."""
+    """Purchase outcomes with sessions refused when not live at request time."""
     return write_once(_outcomes(spark, tables_dir, at_request_time=True),
                       "purchase-outcomes-timed")
 
