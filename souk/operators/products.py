@@ -86,7 +86,8 @@ def first_match(products: DataFrame) -> DataFrame:
 
 
 def attach_prices(requests: DataFrame, catalog: DataFrame, lookup: Column,
-                  hot_products: list | None = None, buckets: int | None = None) -> DataFrame:
+                  hot_products: list | None = None, buckets: int | None = None,
+                  first_matched: bool = False) -> DataFrame:
     """Left-join requests to the first-match catalog row of their product.
 
     ``lookup`` says which rows need a lookup; the others get NULL price and
@@ -94,9 +95,10 @@ def attach_prices(requests: DataFrame, catalog: DataFrame, lookup: Column,
     product id must match exactly: case and spaces count.  The catalog side
     holds one row per id, so the rows of ``hot_products`` (and rows with no
     lookup) are spread over salt buckets with the hot catalog rows copied
-    to each (see :mod:`souk.operators.skew`).
+    to each (see :mod:`souk.operators.skew`).  ``first_matched`` says the
+    catalog already holds one row per id (a stored price table).
     """
-    cat = (first_match(catalog)
+    cat = ((catalog if first_matched else first_match(catalog))
            .select(F.col("product_id").alias("_pid"), "price", "seller_id",
                    F.lit(True).alias("product_found")))
     left = requests.withColumn("_lookup", F.when(lookup, F.col("product_id")))

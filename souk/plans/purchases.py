@@ -55,10 +55,12 @@ def hot_keys(requests: DataFrame, support: float | None,
 
 
 def _session_stage(spark: SparkSession, requests: DataFrame, sessions: DataFrame,
-                   users: DataFrame, at_request_time: bool, hot: list | None) -> DataFrame:
+                   users: DataFrame, at_request_time: bool, hot: list | None,
+                   directory: DataFrame | None = None) -> DataFrame:
     req = with_purchase_fields(distinct_requests(
         requests, "request_id", "session_token", "payload", "received_at"))
-    directory = S.session_directory(sessions, users)
+    if directory is None:
+        directory = S.session_directory(sessions, users)
     joined = S.attach_sessions(req, directory, hot_tokens=hot)
     t = utc_wall_time(spark, F.col("received_at")) if at_request_time else None
     status = (F.when(~F.col("payload_ok"), "invalid_request")
@@ -70,7 +72,9 @@ def process_purchases(requests: DataFrame, sessions: DataFrame, users: DataFrame
                       products: DataFrame, at_request_time: bool = False,
                       skew_support: float | None = DEFAULT_SUPPORT,
                       skew_min_bytes: int = DEFAULT_MIN_INPUT_BYTES,
-                      hot: dict[str, list] | None = None) -> DataFrame:
+                      hot: dict[str, list] | None = None,
+                      directory: DataFrame | None = None,
+                      prices: DataFrame | None = None) -> DataFrame:
     """One outcome row per distinct purchase request.
 
     With ``at_request_time`` the session must also be live (24-hour lifetime,
@@ -81,14 +85,22 @@ def process_purchases(requests: DataFrame, sessions: DataFrame, users: DataFrame
     ``skew_min_bytes`` of files (``skew_support=None`` turns it off).  Hot
     keys found earlier (by :func:`hot_keys`, say once a day) can be passed
     as ``hot`` to skip that scan; they only steer the work, never the answer.
+    A stored session directory and price table (see
+    :mod:`souk.sources.dimensions`) can be passed as ``directory`` and
+    ``prices``; they then replace ``sessions``/``users`` and ``products``.
     Columns: see :data:`OUTCOME_COLUMNS`.
     """
     spark = requests.sparkSession
     if hot is None:
         hot = hot_keys(requests, skew_support, skew_min_bytes)
     hot = {"token": hot.get("token"), "product": hot.get("product")}
-    staged = _session_stage(spark, requests, sessions, users, at_request_time, hot["token"])
-    priced = P.attach_prices(staged, products, F.col("payload_ok"), hot["product"])
+    staged = _session_stage(spark, requests, sessions, users, at_request_time, hot["token"],
+                            directory)
+    if prices is not None:
+        priced = P.attach_prices(staged, prices, F.col("payload_ok"), hot["product"],
+                                 first_matched=True)
+    else:
+        priced = P.attach_prices(staged, products, F.col("payload_ok"), hot["product"])
     role_ok = F.coalesce(F.col("user_role") == BUYER_ROLE, F.lit(False))
     status = (F.when(F.col("pre_status") != "ok", F.col("pre_status"))
               .when(~role_ok, "forbidden_role")

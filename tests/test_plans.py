@@ -60,3 +60,30 @@ def test_results_do_not_depend_on_partition_count(spark, tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_stored_bucketed_lookups_shuffle_only_requests(spark, tables, tmp_path):
+    from souk.sources import dimensions
+    suffix = tmp_path.name.replace("-", "_")
+    prices, directory = f"prices_{suffix}", f"directory_{suffix}"
+    dimensions.store_price_table(tables.products, prices, str(tmp_path / "p"), 8)
+    dimensions.store_session_directory(tables.sessions, tables.users, directory,
+                                       str(tmp_path / "d"), 8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        stored = PP.process_purchases(tables.purchase_requests, None, None, None,
+                                      directory=spark.table(directory),
+                                      prices=spark.table(prices))
+        text = formatted(stored)
+        inline = PP.process_purchases(tables.purchase_requests, tables.sessions, tables.users,
+                                      tables.products)
+        assert rows_of(stored) == rows_of(inline)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "32m")
+    scans = [line for line in text.splitlines() if "Exchange" in line]
+    # the de-duplication and the two lookups shuffle the requests; the stored
+    # lookup tables are read bucket by bucket, with no shuffle of their own
+    assert len(scans) == 3, text
