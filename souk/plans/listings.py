@@ -27,21 +27,26 @@ OUTCOME_COLUMNS = ["request_id", "status", "product_id", "product_name",
                    "product_description", "category", "price", "seller_id"]
 
 
-def _resolved(requests: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
+def _resolved(requests: DataFrame, sessions: DataFrame, users: DataFrame,
+              directory: DataFrame | None = None) -> DataFrame:
     req = distinct_requests(requests, "request_id", "session_token", "payload", "received_at")
-    return S.attach_sessions(req, S.session_directory(sessions, users),
-                             hot_tokens=S.hot_tokens(requests))
+    if directory is None:
+        directory = S.session_directory(sessions, users)
+    return S.attach_sessions(req, directory, hot_tokens=S.hot_tokens(requests))
 
 
 def add_products(requests: DataFrame, sessions: DataFrame, users: DataFrame,
-                 at_request_time: bool = False) -> DataFrame:
+                 at_request_time: bool = False, directory: DataFrame | None = None
+                 ) -> DataFrame:
     """One outcome per distinct listing request; ``ok`` rows carry the new product.
 
     With ``at_request_time`` the session must be live at the request's own
-    ``received_at``.  The price is kept as DOUBLE, never narrowed.
+    ``received_at``.  The price is kept as DOUBLE, never narrowed.  A stored
+    session directory (see :mod:`souk.sources.dimensions`) can replace
+    ``sessions`` and ``users``.
     """
     spark = requests.sparkSession
-    joined = with_listing_fields(_resolved(requests, sessions, users))
+    joined = with_listing_fields(_resolved(requests, sessions, users, directory))
     t = utc_wall_time(spark, F.col("received_at")) if at_request_time else None
     role_ok = F.coalesce(F.col("user_role").isin(*LISTING_ROLES), F.lit(False))
     status = (F.when(~F.col("payload_ok"), "invalid_request")

@@ -87,3 +87,15 @@ def test_stored_bucketed_lookups_shuffle_only_requests(spark, tables, tmp_path):
     # the de-duplication and the two lookups shuffle the requests; the stored
     # lookup tables are read bucket by bucket, with no shuffle of their own
     assert len(scans) == 3, text
+
+
+def test_listings_with_a_stored_directory_give_the_same_answer(spark, tables, tmp_path):
+    from souk.plans import listings as LP2
+    from souk.sources import dimensions
+    name = f"directory_{tmp_path.name.replace('-', '_')}"
+    dimensions.store_session_directory(tables.sessions, tables.users, name,
+                                       str(tmp_path / "d"), 4)
+    stored = LP2.add_products(tables.product_requests, None, None,
+                              directory=spark.table(name))
+    inline = LP2.add_products(tables.product_requests, tables.sessions, tables.users)
+    assert rows_of(stored) == rows_of(inline)
