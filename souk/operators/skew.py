@@ -37,7 +37,7 @@ def hot_values(df: DataFrame, columns: list[str], support: float | None = DEFAUL
     ``min_input_bytes`` of files; each column then maps to None (too small
     to skew), which is not the same as an empty list (scanned, none hot).
     """
-    if not columns or not support or input_bytes(df) < min_input_bytes:
+    if not columns or not support or input_bytes(df, min_input_bytes) < min_input_bytes:
         return {c: None for c in columns}
     empty: dict[str, list[str] | None] = {c: [] for c in columns}
     total = df.count()
