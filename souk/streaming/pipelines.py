@@ -38,7 +38,9 @@ def start_purchase_stream(spark: SparkSession, source: str, sessions: Table, use
                           products: Table, messages: BatchTable, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True,
-                          kafka_servers: str | None = None) -> StreamingQuery:
+                          kafka_servers: str | None = None,
+                          directory: Table | None = None,
+                          prices: Table | None = None) -> StreamingQuery:
     """Priced purchase events as purchase requests arrive.
 
     Each micro-batch is priced against the catalog as it is when the batch
@@ -46,21 +48,34 @@ def start_purchase_stream(spark: SparkSession, source: str, sessions: Table, use
     keyless JSON messages in ``messages``; refused ones leave no trace.
     With ``kafka_servers`` each batch's messages are also published to the
     purchases topic; Kafka delivery is at least once, and a repeated message
-    carries the same ``sell_id``.
+    carries the same ``sell_id``.  ``directory`` and ``prices`` are as in
+    :func:`purchase_batch_handler`.
     """
     stream = request_stream(spark, source, "purchase_requests", PURCHASE_REQUESTS,
                             max_files_per_trigger)
-    handler = purchase_batch_handler(sessions, users, products, messages, kafka_servers)
+    handler = purchase_batch_handler(sessions, users, products, messages, kafka_servers,
+                                     directory, prices)
     return run(stream, handler, checkpoint, available_now)
 
 
 def purchase_batch_handler(sessions: Table, users: Table, products: Table,
-                           messages: BatchTable, kafka_servers: str | None = None
+                           messages: BatchTable, kafka_servers: str | None = None,
+                           directory: Table | None = None, prices: Table | None = None
                            ) -> Callable[[DataFrame, int], None]:
-    """What the purchase stream does with one micro-batch of new requests."""
+    """What the purchase stream does with one micro-batch of new requests.
+
+    ``directory`` and ``prices`` may read stored, bucketed lookup tables (see
+    :mod:`souk.sources.dimensions`) in place of ``sessions``/``users`` and
+    ``products``; each batch then shuffles only its own requests, and the
+    tables must be rewritten when the catalog or the sessions change.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        outcomes = purchase_plan.process_purchases(batch, sessions(), users(), products())
+        if directory is not None and prices is not None:
+            outcomes = purchase_plan.process_purchases(batch, None, None, None,
+                                                       directory=directory(), prices=prices())
+        else:
+            outcomes = purchase_plan.process_purchases(batch, sessions(), users(), products())
         events = purchase_plan.accepted_events(outcomes)
         messages.write(purchase_plan.encode_events(events), batch_id)
         if kafka_servers:

@@ -285,3 +285,21 @@ def test_replayed_login_batch_keeps_its_sessions(spark, work, folder):
     assert rows_of(sessions.read()) == first
     assert rows_of(outcomes.read().where(F.col("status") == "ok").select("session_token")) == \
         rows_of(sessions.read().select("session_token"))
+
+
+def test_purchase_batches_priced_from_stored_lookups(spark, work, folder):
+    from souk.sources import dimensions
+    t = TableFolder(spark, folder)
+    suffix = os.path.basename(work).replace("-", "_")
+    dimensions.store_price_table(t.products, f"prices_{suffix}", os.path.join(work, "p"), 4)
+    dimensions.store_session_directory(t.sessions, t.users, f"dir_{suffix}",
+                                       os.path.join(work, "d"), 4)
+    stored = BatchTable(spark, os.path.join(work, "stored"), PURCHASE_MESSAGES)
+    inline = BatchTable(spark, os.path.join(work, "inline"), PURCHASE_MESSAGES)
+    batch = read_table(spark, folder, "purchase_requests")
+    P.purchase_batch_handler(None, None, None, stored,
+                             directory=lambda: spark.table(f"dir_{suffix}"),
+                             prices=lambda: spark.table(f"prices_{suffix}"))(batch, 0)
+    P.purchase_batch_handler(lambda: t.sessions, lambda: t.users, lambda: t.products,
+                             inline)(batch, 0)
+    assert rows_of(decode_events(stored.read())) == rows_of(decode_events(inline.read()))
