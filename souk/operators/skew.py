@@ -39,7 +39,7 @@ def hot_values(df: DataFrame, columns: list[str], support: float | None = DEFAUL
     """
     if not columns or not support or input_bytes(df, min_input_bytes) < min_input_bytes:
         return {c: None for c in columns}
-    empty: dict[str, list[str] | None] = {c: [] for c in columns}
+    found: dict[str, list[str] | None] = {c: [] for c in columns}
     total = df.count()
     threshold = max(1, math.ceil(support * total))
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
@@ -53,8 +53,8 @@ def hot_values(df: DataFrame, columns: list[str], support: float | None = DEFAUL
     if len(rows) > bound:
         raise ValueError("hot-key list exceeds its bound")
     for row in rows:
-        empty[row.k].append(row.v)
-    return empty
+        found[row.k].append(row.v)
+    return found
 
 
 def default_buckets(df: DataFrame) -> int:
