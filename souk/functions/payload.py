@@ -17,12 +17,20 @@ _INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_KINDS = ("FLOAT", "DOUBLE")
 
 # Text accepted as a decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse(payload: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(payload)
+    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value.
+
+    The parser ignores what follows the first value.  So the text is parsed
+    as the first element of an array whose second is the text's own digest,
+    which only comes second when the text holds exactly one value.
+    """
+    digest = F.md5(payload)
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest,
+                  F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(doc: Column) -> Column:
@@ -59,6 +67,12 @@ def is_number(doc: Column, name: str) -> Column:
                       F.lit(False))
 
 
+def integer_value(doc: Column, name: str) -> Column:
+    """The value of key ``name`` when it is a 64-bit JSON integer, else NULL."""
+    whole = F.coalesce(kind(doc, name).isin(*_INTEGRAL_KINDS), F.lit(False))
+    return F.when(whole, F.try_variant_get(doc, f"$.{name}", "bigint"))
+
+
 def string_value(doc: Column, name: str) -> Column:
     """The value of key ``name`` when it is a JSON string, else NULL."""
     return F.when(is_string(doc, name), F.try_variant_get(doc, f"$.{name}", "string"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX32 = "^[0-9a-f]{32}$"
+HEX32 = r"^[0-9a-f]{32}\z"
 
 
 def present(token: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import ids
-from souk.operators.skew import default_buckets, hot_values, salted_left_join
+from souk.operators.skew import left_lookup
 
 # Roles that may sign themselves up; admin accounts are made by operators.
 SELF_SERVICE_ROLES = ("seller", "customer")
@@ -30,8 +30,10 @@ def assign_serial_ids(rows: DataFrame, order_col: str, start_after: int,
     rows are range-partitioned on ``order_col`` and sorted within each range;
     each row's position inside its range comes from
     ``monotonically_increasing_id``, and each range's offset is the running
-    count of the ranges before it.  The count table has one row per range, so
-    its size is bounded by the partition count and it is broadcast.
+    count of the ranges before it.  The ranges are stored before they are
+    counted: planned twice, they would be sampled and cut twice, and counts
+    would not fit the rows.  The count table has one row per range, so its
+    size is bounded by the partition count and it is broadcast.
     ``order_col`` must be unique.
     """
     spark = rows.sparkSession
@@ -40,7 +42,8 @@ def assign_serial_ids(rows: DataFrame, order_col: str, start_after: int,
               .sortWithinPartitions(order_col)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_range", F.shiftright(F.col("_mid"), _POSITION_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
+              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1))
+              .checkpoint())
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # one row per range: an ordered window over it stays tiny
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,8 +65,8 @@ def first_claims(requests: DataFrame, users: DataFrame, candidate: Column,
     asks for it.  Rows that are not candidates claim nothing.  The earliest
     candidate per login is a hash aggregate (``min``), so a login requested
     many times is reduced map-side; it is merged with the stored logins into
-    one row per login, and the requests are joined to that once, with hot
-    logins spread over several tasks (see :mod:`souk.operators.skew`).
+    one row per login, and the requests are joined to that once, so that a hot
+    login can be split over several tasks (see :mod:`souk.operators.skew`).
     """
     first = (requests.where(candidate).groupBy(login_col)
              .agg(F.min("request_id").alias("_first_id")))
@@ -71,9 +74,7 @@ def first_claims(requests: DataFrame, users: DataFrame, candidate: Column,
               .distinct().withColumn("_stored", F.lit(True)))
     claims = (first.join(stored, login_col, "full")
               .withColumnRenamed(login_col, "_claimed"))
-    hot = hot_values(requests.select(login_col), [login_col])[login_col]
-    marked = salted_left_join(requests, claims, login_col, "_claimed", hot,
-                              F.col("request_id"), default_buckets(requests))
+    marked = left_lookup(requests, claims, login_col, "_claimed")
     taken = (F.coalesce(F.col("_stored"), F.lit(False))
              | F.coalesce(F.col("request_id") != F.col("_first_id"), F.lit(False)))
     return (marked.withColumn("login_taken", taken)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from souk.functions import ids
 from souk.functions import payload as J
 from souk.functions.clock import instant_literal
-from souk.operators.skew import default_buckets, salted_left_join
+from souk.operators.skew import left_lookup
 from souk.schemas import CATALOG_COLUMNS, PRODUCT_FIELDS, PRODUCT_ROWS
 
 
@@ -40,10 +40,11 @@ def ingest_product_json(payloads: DataFrame, col: str = "payload") -> DataFrame:
     """Parse product JSON into typed catalog rows with a ``status``.
 
     Required keys are product_id, product_name, category, price and
-    seller_id; if one is missing the status is ``missing_field`` and the six
-    value columns are NULL.  A missing product_description becomes ``''``;
-    an explicit JSON null stays NULL.  Price is read as DOUBLE and seller_id
-    as BIGINT (numbers or numeric text).
+    seller_id; if one is missing the status is ``missing_field``, and if one
+    is a JSON null or can't be read as the column's type ``invalid_value``.
+    The six value columns are then NULL.  A missing product_description
+    becomes ``''``; an explicit JSON null stays NULL.  Price is read as DOUBLE
+    and seller_id as BIGINT (numbers or numeric text).
     """
     d = F.col("_doc")
     required = ("product_id", "product_name", "category", "price", "seller_id")
@@ -60,10 +61,14 @@ def ingest_product_json(payloads: DataFrame, col: str = "payload") -> DataFrame:
         "price": F.try_variant_get(d, "$.price", "double"),
         "seller_id": F.try_variant_get(d, "$.seller_id", "bigint"),
     }
+    readable = F.lit(True)
+    for name in required:
+        readable = readable & values[name].isNotNull()
+    status = (F.when(~complete, "missing_field").when(~readable, "invalid_value").otherwise("ok"))
     return (payloads.withColumn("_doc", J.parse(F.col(col)))
-            .withColumn("_ok", complete)
-            .select(*[F.when(F.col("_ok"), v).alias(k) for k, v in values.items()],
-                    F.when(F.col("_ok"), "ok").otherwise("missing_field").alias("status")))
+            .withColumn("status", status)
+            .select(*[F.when(F.col("status") == "ok", v).alias(k) for k, v in values.items()],
+                    "status"))
 
 
 def first_match(products: DataFrame) -> DataFrame:
@@ -72,10 +77,9 @@ def first_match(products: DataFrame) -> DataFrame:
     ``product_id`` is not a key: repriced copies and re-run appends repeat
     it.  The kept row has the earliest ``created_at``, then the lowest
     ``seller_id``, then the lowest ``price``; rows still tied are exact
-    repeats in those columns.  ``min`` over a struct is an ordinary hash
-    aggregate with a map-side partial step, so a product repeated many times
-    never gathers in one task, and the choice does not depend on file or
-    partition order.
+    repeats in those columns.  ``min`` over a struct has a map-side partial
+    step, so a product repeated many times never gathers in one task, and the
+    choice does not depend on file or partition order.
     """
     order = ["created_at", "seller_id", "price", "product_name",
              "product_description", "category", "updated_at"]
@@ -85,25 +89,32 @@ def first_match(products: DataFrame) -> DataFrame:
                       for c in CATALOG_COLUMNS]))
 
 
+def first_prices(products: DataFrame) -> DataFrame:
+    """``product_id``, ``price`` and ``seller_id`` of each :func:`first_match` row.
+
+    Only the columns that decide are read, not names and descriptions.
+    """
+    return (products.groupBy("product_id")
+            .agg(F.min(F.struct("created_at", "seller_id", "price")).alias("_m"))
+            .select("product_id", "_m.price", "_m.seller_id"))
+
+
 def attach_prices(requests: DataFrame, catalog: DataFrame, lookup: Column,
-                  hot_products: list | None = None, buckets: int | None = None,
                   first_matched: bool = False) -> DataFrame:
     """Left-join requests to the first-match catalog row of their product.
 
     ``lookup`` says which rows need a lookup; the others get NULL price and
     seller.  Adds ``product_found``, ``price`` and ``seller_id``.  The
-    product id must match exactly: case and spaces count.  The catalog side
-    holds one row per id, so the rows of ``hot_products`` (and rows with no
-    lookup) are spread over salt buckets with the hot catalog rows copied
-    to each (see :mod:`souk.operators.skew`).  ``first_matched`` says the
-    catalog already holds one row per id (a stored price table).
+    product id must match exactly: case and spaces count.  A hot product can
+    be split over several tasks (see :mod:`souk.operators.skew`).
+    ``first_matched`` says the catalog already holds one row per id (a stored
+    price table).
     """
-    cat = ((catalog if first_matched else first_match(catalog))
+    cat = ((catalog if first_matched else first_prices(catalog))
            .select(F.col("product_id").alias("_pid"), "price", "seller_id",
                    F.lit(True).alias("product_found")))
     left = requests.withColumn("_lookup", F.when(lookup, F.col("product_id")))
-    joined = salted_left_join(left, cat, "_lookup", "_pid", hot_products,
-                              F.col("request_id"), buckets or default_buckets(left))
+    joined = left_lookup(left, cat, "_lookup", "_pid")
     return (joined.withColumn("product_found", F.coalesce("product_found", F.lit(False)))
             .drop("_lookup", "_pid"))
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import tokens
-from souk.operators.skew import (DEFAULT_MIN_INPUT_BYTES, DEFAULT_SUPPORT, default_buckets,
-                                 hot_values, salted_left_join)
+from souk.operators.skew import left_lookup
 
 SESSION_LIFETIME = "INTERVAL 24 HOURS"
 
@@ -29,9 +28,7 @@ def session_directory(sessions: DataFrame, users: DataFrame | None = None) -> Da
     Columns: ``token_key``, ``session_token``, ``user_id``, ``session_start``,
     ``session_end`` and, when ``users`` is given, ``user_exists`` and
     ``user_role``.  Tokens that are not UUIDs can never be matched and are
-    left out.  The final aggregate makes the key unique and leaves the
-    result hash-partitioned on ``token_key``; a plain request join (no hot
-    tokens) reuses that partitioning and shuffles only the request side.
+    left out.  The final aggregate makes the key unique.
     """
     s = (sessions
          .withColumn("token_key", tokens.token_key(F.col("session_token")))
@@ -61,36 +58,25 @@ def live_at(start: Column, end: Column, t: Column) -> Column:
 
 
 def attach_sessions(requests: DataFrame, directory: DataFrame,
-                    token_col: str = "session_token", hot_tokens: list | None = None,
-                    buckets: int | None = None) -> DataFrame:
+                    token_col: str = "session_token") -> DataFrame:
     """Left-join each request to the session its token names.
 
     Adds ``has_token`` (a token was sent) and ``session_found``, plus the
     directory columns.  Rows without a usable key are given a unique
     non-matching key, so NULL and malformed tokens do not pile up in one
-    shuffle partition; the rows of ``hot_tokens`` (see
-    :mod:`souk.operators.skew`) are spread over salt buckets.
+    shuffle partition; a hot session can be split over several tasks (see
+    :mod:`souk.operators.skew`).
     """
     key = tokens.token_key(F.col(token_col))
     left = (requests
             .withColumn("has_token", tokens.present(F.col(token_col)))
             .withColumn("_tk", tokens.join_key(key, F.col("request_id"))))
     right = directory.withColumnRenamed("session_token", "matched_token")
-    joined = salted_left_join(left, right, "_tk", "token_key", hot_tokens,
-                              F.col("request_id"), buckets or default_buckets(left))
+    joined = left_lookup(left, right, "_tk", "token_key")
     return (joined.withColumn("session_found", F.col("token_key").isNotNull())
             .drop("_tk"))
 
 
-def hot_tokens(requests: DataFrame, token_col: str = "session_token",
-               support: float | None = DEFAULT_SUPPORT,
-               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> list | None:
-    """Session token keys that carry a large share of ``requests`` (one scan);
-    None when the requests are too small for any key to skew."""
-    probe = requests.select(tokens.token_key(F.col(token_col)).alias("token"))
-    return hot_values(probe, ["token"], support, min_input_bytes)["token"]
-
-
 def session_status(t: Column | None = None, check_user: bool = True) -> Column:
     """Status of the session check on rows from :func:`attach_sessions`.
 

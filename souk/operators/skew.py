@@ -1,89 +1,25 @@
-"""Joins that stay balanced when a few keys carry a large share of the rows.
+"""Lookups that stay balanced when a few keys carry a large share of the rows.
 
 A hot product, a heavy buyer's session or a login hammered by retries can
-hold a third of a request table.  In a plain shuffle join every row of such
-a key lands in one task.  Here the hot keys are found first with one
-aggregate: the values of each key column are counted (a hash aggregate
-with a map-side partial step) and those holding at least ``support`` of the
-rows are kept.  No more than ``1 / support`` values per column can reach
-that share, so the list has a proven size bound.  Rows of a hot key (and
-rows with a NULL key, which can never match) are then spread over
-``buckets`` salt values, and the dimension rows of the hot keys are copied
-once per salt value; every other row keeps salt 0 and joins as before.
+hold a third of a request table.  Spark's adaptive execution splits such a
+key over several tasks, but only where a join reads two plain shuffles.  A
+lookup table that was just aggregated on its key would be joined in place
+instead, and its hot keys with it, so the lookup goes by an expression of the
+key: Spark then shuffles both sides for the join and can split what is hot.
+The plan is the same for files, streams and any size of input.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.sources.fs import input_bytes
-
-DEFAULT_SUPPORT = 0.01
-MAX_BUCKETS = 1024
-# Below this much input no key can overload a task, so no scan for hot keys
-# is made (the same reasoning as AQE's skewed-partition threshold).
-DEFAULT_MIN_INPUT_BYTES = 64 * 1024 * 1024
-
-
-def hot_values(df: DataFrame, columns: list[str], support: float | None = DEFAULT_SUPPORT,
-               min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> dict[str, list[str] | None]:
-    """Values of each (string) column that hold at least ``support`` of the rows.
-
-    Exact, and at most ``1 / support`` values per column; NULL is left out.
-    Nothing is scanned when ``support`` is None or ``df`` reads less than
-    ``min_input_bytes`` of files; each column then maps to None (too small
-    to skew), which is not the same as an empty list (scanned, none hot).
-    """
-    if not columns or not support or input_bytes(df, min_input_bytes) < min_input_bytes:
-        return {c: None for c in columns}
-    found: dict[str, list[str] | None] = {c: [] for c in columns}
-    total = df.count()
-    threshold = max(1, math.ceil(support * total))
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
-                                for c in columns]))
-    counts = (df.select(pairs.alias("kv")).select("kv.k", "kv.v")
-              .where(F.col("v").isNotNull())
-              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= threshold))
-    bound = len(columns) * int(1 / support)
-    rows = counts.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError("hot-key list exceeds its bound")
-    for row in rows:
-        found[row.k].append(row.v)
-    return found
-
-
-def default_buckets(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(parts, MAX_BUCKETS))
 
+def shuffled_key(key: Column) -> Column:
+    """A text key with its value unchanged that no earlier partitioning covers."""
+    return F.concat(key, F.lit(""))
 
-def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     hot: list | None, spread: Column, buckets: int) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON left_key = right_key, hot keys spread out.
 
-    ``hot`` is None for inputs too small to skew (a plain join, which can
-    reuse the partitioning of a dimension side that is already keyed), else
-    the hot keys, possibly none; NULL keys are spread in any case.
-    ``spread`` is a per-row value of ``left`` (a request id) that picks the
-    salt of a spread row.  ``right`` must hold at most one row per key for
-    the hot keys (a dimension), so copying those rows changes no result.
-    """
-    if hot is None or buckets <= 1:
-        return left.join(right, left[left_key] == right[right_key], "left")
-    key = F.col(left_key)
-    is_hot = key.isNull() | key.isin(hot) if hot else key.isNull()
-    left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(buckets))).otherwise(0))
-    if hot:
-        copies = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
-        right = right.withColumn("_salt", F.explode(F.coalesce(copies, F.array(F.lit(0)))))
-    else:
-        right = right.withColumn("_salt", F.lit(0))
-    right = right.withColumnRenamed("_salt", "_rsalt")
-    cond = (left[left_key] == right[right_key]) & (left["_salt"] == right["_rsalt"])
-    return left.join(right, cond, "left").drop("_salt", "_rsalt")
+def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, both of them text."""
+    return left.join(right, left[left_key] == shuffled_key(right[right_key]), "left")

@@ -16,7 +16,7 @@ from souk.functions.clock import utc_wall_literal, utc_wall_time
 from souk.operators import accounts as A
 from souk.operators import sessions as S
 from souk.operators.requests import distinct_requests
-from souk.operators.skew import default_buckets, hot_values, salted_left_join
+from souk.operators.skew import left_lookup
 from souk.operators.validation import MAX_ACCOUNT_TEXT, with_account_fields
 
 
@@ -34,8 +34,7 @@ def resolve_sessions(requests: DataFrame, sessions: DataFrame,
     With ``as_of`` the session must also be live at that instant.
     """
     req = distinct_requests(requests, "request_id", "session_token")
-    joined = S.attach_sessions(req, S.session_directory(sessions),
-                               hot_tokens=S.hot_tokens(requests))
+    joined = S.attach_sessions(req, S.session_directory(sessions))
     status = S.session_status(_as_of_column(as_of), check_user=False)
     return (joined.withColumn("status", status)
             .select("request_id", "status",
@@ -47,8 +46,7 @@ def resolve_sessions_at_request_time(requests: DataFrame, sessions: DataFrame) -
     at each request's own ``received_at`` (UTC wall time)."""
     spark = requests.sparkSession
     req = distinct_requests(requests, "request_id", "session_token", "received_at")
-    joined = S.attach_sessions(req, S.session_directory(sessions),
-                               hot_tokens=S.hot_tokens(requests))
+    joined = S.attach_sessions(req, S.session_directory(sessions))
     t = utc_wall_time(spark, F.col("received_at"))
     status = S.session_status(t, check_user=False)
     return (joined.withColumn("status", status)
@@ -60,8 +58,7 @@ def resolve_roles(requests: DataFrame, sessions: DataFrame, users: DataFrame,
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Token to role: ``no_token``, ``invalid_session``, ``user_not_found``, else ``ok``."""
     req = distinct_requests(requests, "request_id", "session_token")
-    joined = S.attach_sessions(req, S.session_directory(sessions, users),
-                               hot_tokens=S.hot_tokens(requests))
+    joined = S.attach_sessions(req, S.session_directory(sessions, users))
     status = S.session_status(_as_of_column(as_of))
     ok = F.col("status") == "ok"
     return (joined.withColumn("status", status)
@@ -72,8 +69,7 @@ def resolve_roles(requests: DataFrame, sessions: DataFrame, users: DataFrame,
 def sessions_of_requests(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """The stored session token and user id each request's token names."""
     req = distinct_requests(requests, "request_id", "session_token")
-    joined = S.attach_sessions(req, S.session_directory(sessions),
-                               hot_tokens=S.hot_tokens(requests))
+    joined = S.attach_sessions(req, S.session_directory(sessions))
     return joined.select("request_id", F.col("matched_token").alias("session_token"),
                          "user_id")
 
@@ -110,8 +106,7 @@ def close_sessions(logouts: DataFrame, sessions: DataFrame) -> DataFrame:
 def logout_outcomes(logouts: DataFrame, sessions: DataFrame) -> DataFrame:
     """``no_token`` without a token, else ``ok`` (unknown sessions too); ``matched``."""
     req = distinct_requests(logouts, "request_id", "session_token")
-    joined = S.attach_sessions(req, S.session_directory(sessions),
-                               hot_tokens=S.hot_tokens(logouts))
+    joined = S.attach_sessions(req, S.session_directory(sessions))
     return joined.select(
         "request_id",
         F.when(F.col("has_token"), "ok").otherwise("no_token").alias("status"),
@@ -145,10 +140,8 @@ def open_sessions(attempts: DataFrame, users: DataFrame) -> DataFrame:
     req = with_account_fields(
         distinct_requests(attempts, "request_id", "payload", "password_ok", "received_at"),
         with_role=False)
-    hot = hot_values(req.select("user_login"), ["user_login"])["user_login"]
     by_login = _users_by_login(users).withColumnRenamed("user_login", "_login")
-    joined = salted_left_join(req, by_login, "user_login", "_login", hot,
-                              F.col("request_id"), default_buckets(req)).drop("_login")
+    joined = left_lookup(req, by_login, "user_login", "_login").drop("_login")
     status = (F.when(~F.col("payload_ok"), "invalid_request")
               .when(F.col("user_id").isNull() | ~F.coalesce(F.col("password_ok"), F.lit(False)),
                     "invalid_credentials")

@@ -32,7 +32,7 @@ def _resolved(requests: DataFrame, sessions: DataFrame, users: DataFrame,
     req = distinct_requests(requests, "request_id", "session_token", "payload", "received_at")
     if directory is None:
         directory = S.session_directory(sessions, users)
-    return S.attach_sessions(req, directory, hot_tokens=S.hot_tokens(requests))
+    return S.attach_sessions(req, directory)
 
 
 def add_products(requests: DataFrame, sessions: DataFrame, users: DataFrame,

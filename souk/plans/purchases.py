@@ -25,12 +25,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.functions import ids, tokens
+from souk.functions import ids
 from souk.functions.clock import utc_wall_time
 from souk.operators import products as P
 from souk.operators import sessions as S
 from souk.operators.requests import distinct_requests
-from souk.operators.skew import DEFAULT_MIN_INPUT_BYTES, DEFAULT_SUPPORT, hot_values
 from souk.operators.validation import with_purchase_fields
 
 BUYER_ROLE = "customer"
@@ -45,23 +44,14 @@ def sale_id(request_id):
     return ids.name_uuid(ids.SALE_NAMESPACE, request_id)
 
 
-def hot_keys(requests: DataFrame, support: float | None,
-             min_input_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> dict[str, list]:
-    """Hot session tokens and hot product ids of raw purchase requests, in one scan."""
-    probe = with_purchase_fields(requests.select("session_token", "payload")).select(
-        tokens.token_key(F.col("session_token")).alias("token"),
-        F.col("product_id").alias("product"))
-    return hot_values(probe, ["token", "product"], support, min_input_bytes)
-
-
 def _session_stage(spark: SparkSession, requests: DataFrame, sessions: DataFrame,
-                   users: DataFrame, at_request_time: bool, hot: list | None,
+                   users: DataFrame, at_request_time: bool,
                    directory: DataFrame | None = None) -> DataFrame:
-    req = with_purchase_fields(distinct_requests(
-        requests, "request_id", "session_token", "payload", "received_at"))
+    needed = ["request_id", "session_token", "payload"] + ["received_at"] * at_request_time
+    req = with_purchase_fields(distinct_requests(requests, *needed))
     if directory is None:
         directory = S.session_directory(sessions, users)
-    joined = S.attach_sessions(req, directory, hot_tokens=hot)
+    joined = S.attach_sessions(req, directory)
     t = utc_wall_time(spark, F.col("received_at")) if at_request_time else None
     status = (F.when(~F.col("payload_ok"), "invalid_request")
               .otherwise(S.session_status(t)))
@@ -70,37 +60,22 @@ def _session_stage(spark: SparkSession, requests: DataFrame, sessions: DataFrame
 
 def process_purchases(requests: DataFrame, sessions: DataFrame, users: DataFrame,
                       products: DataFrame, at_request_time: bool = False,
-                      skew_support: float | None = DEFAULT_SUPPORT,
-                      skew_min_bytes: int = DEFAULT_MIN_INPUT_BYTES,
-                      hot: dict[str, list] | None = None,
                       directory: DataFrame | None = None,
                       prices: DataFrame | None = None) -> DataFrame:
     """One outcome row per distinct purchase request.
 
     With ``at_request_time`` the session must also be live (24-hour lifetime,
     not logged out) at the request's own ``received_at``; the check comes
-    right after the token lookup.  Tokens and products holding more than
-    ``skew_support`` of the requests are spread over several tasks in the
-    joins; the scan that finds them runs when the requests read at least
-    ``skew_min_bytes`` of files (``skew_support=None`` turns it off).  Hot
-    keys found earlier (by :func:`hot_keys`, say once a day) can be passed
-    as ``hot`` to skip that scan; they only steer the work, never the answer.
+    right after the token lookup.
     A stored session directory and price table (see
     :mod:`souk.sources.dimensions`) can be passed as ``directory`` and
     ``prices``; they then replace ``sessions``/``users`` and ``products``.
     Columns: see :data:`OUTCOME_COLUMNS`.
     """
     spark = requests.sparkSession
-    if hot is None:
-        hot = hot_keys(requests, skew_support, skew_min_bytes)
-    hot = {"token": hot.get("token"), "product": hot.get("product")}
-    staged = _session_stage(spark, requests, sessions, users, at_request_time, hot["token"],
-                            directory)
-    if prices is not None:
-        priced = P.attach_prices(staged, prices, F.col("payload_ok"), hot["product"],
-                                 first_matched=True)
-    else:
-        priced = P.attach_prices(staged, products, F.col("payload_ok"), hot["product"])
+    staged = _session_stage(spark, requests, sessions, users, at_request_time, directory)
+    priced = P.attach_prices(staged, products if prices is None else prices,
+                             F.col("payload_ok"), first_matched=prices is not None)
     role_ok = F.coalesce(F.col("user_role") == BUYER_ROLE, F.lit(False))
     status = (F.when(F.col("pre_status") != "ok", F.col("pre_status"))
               .when(~role_ok, "forbidden_role")
@@ -138,14 +113,11 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select("request_id", value.alias("value"))
 
 
-def price_lookup(requests: DataFrame, products: DataFrame,
-                 skew_support: float | None = DEFAULT_SUPPORT,
-                 skew_min_bytes: int = DEFAULT_MIN_INPUT_BYTES) -> DataFrame:
+def price_lookup(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Price and seller for each valid purchase request, whatever its session."""
-    hot = hot_keys(requests, skew_support, skew_min_bytes)["product"]
     req = with_purchase_fields(distinct_requests(
         requests, "request_id", "payload")).where(F.col("payload_ok"))
-    priced = P.attach_prices(req, products, F.lit(True), hot)
+    priced = P.attach_prices(req, products, F.lit(True))
     return priced.select("request_id", "product_id", "price", "seller_id")
 
 

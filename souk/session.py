@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  Joins are broadcast only behind Spark's size
 # checks: the planner's estimate of a side (at most 32 MB) or AQE's measured
 # shuffle output of a side (at most 32 MB); anything larger stays a
-# sort-merge join, and the lookups that skew salt their hot keys themselves
-# (souk.operators.skew).
+# sort-merge join, whose hot keys AQE splits (souk.operators.skew).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -1,10 +1,9 @@
-"""Lookup tables stored bucketed on their join key.
+"""Lookup tables stored for many request batches.
 
 The purchase pipeline joins every request batch to the session directory
-(by token key) and to the first-match catalog (by product id).  A job that
-runs many batches against the same dimensions can store them once, bucketed
-on those keys: the lookups then read each bucket in place, and only the
-request side is shuffled.
+(by token key) and to the first-match prices (by product id).  A job that
+runs many batches against the same dimensions can store them once instead of
+building them for each batch.
 """
 
 from __future__ import annotations
@@ -17,20 +16,20 @@ from souk.operators import products as P
 from souk.operators import sessions as S
 
 
-def _store(df: DataFrame, table: str, location: str, key: str, buckets: int) -> None:
-    (df.write.format("parquet").bucketBy(buckets, key).sortBy(key)
+def _store(df: DataFrame, table: str, location: str) -> None:
+    (df.write.format("parquet")
      .option("path", f"{location.rstrip('/')}/{uuid.uuid4().hex}").saveAsTable(table))
 
 
-def store_price_table(products: DataFrame, table: str, location: str, buckets: int) -> None:
-    """Store the first-match catalog (one row per product id), bucketed by product id."""
-    _store(P.first_match(products), table, location, "product_id", buckets)
+def store_price_table(products: DataFrame, table: str, location: str) -> None:
+    """Store price and seller of each product's first-match row."""
+    _store(P.first_prices(products), table, location)
 
 
 def store_session_directory(sessions: DataFrame, users: DataFrame, table: str,
-                            location: str, buckets: int) -> None:
-    """Store the session directory (one row per token key), bucketed by token key."""
-    _store(S.session_directory(sessions, users), table, location, "token_key", buckets)
+                            location: str) -> None:
+    """Store the session directory, one row per token key."""
+    _store(S.session_directory(sessions, users), table, location)
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:

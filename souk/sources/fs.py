@@ -20,19 +20,10 @@ def delete_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
-def input_bytes(df, stop_at: int | None = None) -> int:
-    """Size of the files a DataFrame reads (0 when it reads none).
-
-    With ``stop_at`` the count stops once it reaches that many bytes, so a
-    table of very many files costs only as many file lookups as it takes.
-    """
-    spark = df.sparkSession
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(name)
-        total += int(p.getFileSystem(conf).getFileStatus(p).getLen())
-        if stop_at is not None and total >= stop_at:
-            break
-    return total
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(conf).globStatus(p)
+    return sorted(f.getPath().toString() for f in found or [])

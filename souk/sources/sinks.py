@@ -11,17 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from souk.schemas import PURCHASE_MESSAGES
+from souk.schemas import PURCHASE_EVENTS, PURCHASE_MESSAGES
 
 PURCHASES_TOPIC = "purchases"
 
-EVENT_VALUE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "customer_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "product_id", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "sell_id", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "price", "type": "double", "nullable": True, "metadata": {}},
-    {"name": "seller_id", "type": "long", "nullable": True, "metadata": {}},
-]})
+# An event without the request id, which travels beside the message.
+EVENT_VALUE_SCHEMA = StructType(PURCHASE_EVENTS.fields[1:])
 
 
 def publish_to_folder(messages: DataFrame, folder: str) -> str:

@@ -1,64 +1,71 @@
-"""Tables that streaming queries append to, one partition per micro-batch."""
+"""Tables that streaming queries append to, one folder per micro-batch."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from souk.sources.fs import path_exists
+from souk.sources.fs import matching_paths
 
-BATCH_COLUMN = "stream_batch"
+BATCH_FOLDER = "batch"
+_MARKER = "_SUCCESS"
 # Upper bound on the files one micro-batch takes, so a stream started on a
 # large backlog works through it in batches of bounded size.
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
 class BatchTable:
-    """Rows written by micro-batches under ``path``, partitioned by batch id."""
+    """Rows written by micro-batches, each attempt in a folder of its own.
+
+    An attempt counts once its completion marker is there, which Spark writes
+    after all files are in place.  A batch that was cut off midway is written
+    again in full when it is replayed, and readers never see the unmarked
+    attempt.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
+    def _complete(self, batch_id: int | None = None) -> dict[int, str]:
+        """The folder of the complete attempt of each batch, or of one batch."""
+        batch = "*" if batch_id is None else batch_id
+        marks = matching_paths(self.spark, f"{self.path}/{BATCH_FOLDER}-{batch}/*/{_MARKER}")
+        folders = [m.rsplit("/", 1)[0] for m in reversed(marks)]
+        return {int(f.rsplit("/", 2)[1].rsplit("-", 1)[1]): f for f in folders}
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
-        """Write the rows of micro-batch ``batch_id`` unless it was written before.
+        """Write the rows of micro-batch ``batch_id`` unless that was completed before.
 
-        A file job's output appears only when the job commits, so a batch
-        folder that exists holds a complete earlier write of the same batch
-        (a replay after a failure), which is kept as it is: nothing is
-        written twice and nothing is deleted.  Returns whether it wrote.
+        A complete earlier write of the same batch (a replay after a failure)
+        is kept as it is: nothing is written twice and nothing is deleted.
+        Returns whether it wrote.
         """
-        if path_exists(self.spark, self.batch_path(batch_id)):
+        if self._complete(batch_id):
             return False
-        (rows.select(*self.schema.names).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.path))
+        (rows.select(*self.schema.names).write
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+         .parquet(f"{self.path}/{BATCH_FOLDER}-{batch_id}/{uuid.uuid4().hex}"))
         return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of batches before ``before``; partitions are pruned."""
-        if not path_exists(self.spark, self.path):
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        full = StructType(self.schema.fields + [StructField(BATCH_COLUMN, LongType())])
-        df = self.spark.read.schema(full).parquet(self.path)
-        if before is not None:
-            df = df.where(F.col(BATCH_COLUMN) < before)
-        return df.select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of batches before ``before``."""
+        return self._read([folder for batch, folder in sorted(self._complete().items())
+                           if before is None or batch < before])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows written by micro-batch ``batch_id`` (none if it wrote none)."""
-        if not path_exists(self.spark, self.batch_path(batch_id)):
-            return self.spark.createDataFrame([], self.schema)
-        full = StructType(self.schema.fields + [StructField(BATCH_COLUMN, LongType())])
-        df = self.spark.read.schema(full).parquet(self.path)
-        return df.where(F.col(BATCH_COLUMN) == batch_id).select(*self.schema.names)
+        return self._read(list(self._complete(batch_id).values()))
 
 
 def request_stream(spark: SparkSession, folder: str, table: str, schema: StructType,

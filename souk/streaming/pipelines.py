@@ -64,10 +64,10 @@ def purchase_batch_handler(sessions: Table, users: Table, products: Table,
                            ) -> Callable[[DataFrame, int], None]:
     """What the purchase stream does with one micro-batch of new requests.
 
-    ``directory`` and ``prices`` may read stored, bucketed lookup tables (see
+    ``directory`` and ``prices`` may read stored lookup tables (see
     :mod:`souk.sources.dimensions`) in place of ``sessions``/``users`` and
-    ``products``; each batch then shuffles only its own requests, and the
-    tables must be rewritten when the catalog or the sessions change.
+    ``products``; the tables must be rewritten when the catalog or the
+    sessions change.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

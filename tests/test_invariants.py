@@ -69,3 +69,12 @@ def test_answers_do_not_depend_on_session_time_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == utc
+
+
+def test_new_user_ids_have_no_gap_on_the_larger_sample(spark):
+    t = TableFolder(spark, tables_dir("sf0.1"))
+    top = t.users.agg(F.max("user_id")).first()[0]
+    ok = AP.register_users(t.registration_requests, t.users).where("status = 'ok'")
+    n, distinct, low, high = ok.agg(F.count("*"), F.countDistinct("user_id"), F.min("user_id"),
+                                    F.max("user_id")).first()
+    assert (distinct, low, high) == (n, top + 1, top + n)

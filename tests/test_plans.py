@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from souk.plans import accounts as AP
 from souk.plans import listings as LP
@@ -42,7 +43,7 @@ def test_request_scan_reads_only_needed_columns(spark, tables):
     df = PP.process_purchases(tables.purchase_requests, tables.sessions, tables.users,
                               tables.products)
     text = formatted(df)
-    assert "struct<request_id:bigint,session_token:string,payload:string," in text
+    assert "struct<request_id:bigint,session_token:string,payload:string>" in text
     users = [line for line in text.splitlines() if "users.parquet" in line]
     assert users
     assert "user_password" not in text
@@ -62,31 +63,52 @@ def test_results_do_not_depend_on_partition_count(spark, tables):
     assert one == many
 
 
-def test_stored_bucketed_lookups_shuffle_only_requests(spark, tables, tmp_path):
+def test_a_hot_product_is_split_over_tasks(spark, tables):
+    """A third of the requests ask for one product; the joins must not gather them."""
+    # Made-up requests: every third one is for the same product.
+    hot = tables.products.select("product_id").first()[0]
+    requests = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("request_id"), F.lit(None).cast("string").alias("session_token"),
+        F.concat(F.lit('{"product_id":"'), F.when(F.col("id") % 3 == 0, F.lit(hot))
+                 .otherwise(F.concat(F.lit("p-"), F.col("id"))), F.lit('"}')).alias("payload"),
+        F.current_timestamp().alias("received_at"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        priced = PP.price_lookup(requests, tables.products)
+        found = [r for r in priced.collect() if r.product_id == hot]
+        assert len(found) == 20_000 and found[0].price is not None
+        assert "skew=true" in formatted(priced)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_price_lookups_read_four_catalog_columns(tables):
+    for df in (PP.process_purchases(tables.purchase_requests, tables.sessions, tables.users,
+                                    tables.products),
+               PP.price_lookup(tables.purchase_requests, tables.products)):
+        text = formatted(df)
+        assert "struct<product_id:string,price:double,seller_id:bigint,created_at:timestamp>" in text
+
+
+def test_stored_lookups_give_the_same_answer(spark, tables, tmp_path):
     from souk.sources import dimensions
     suffix = tmp_path.name.replace("-", "_")
     prices, directory = f"prices_{suffix}", f"directory_{suffix}"
-    dimensions.store_price_table(tables.products, prices, str(tmp_path / "p"), 8)
-    dimensions.store_session_directory(tables.sessions, tables.users, directory,
-                                       str(tmp_path / "d"), 8)
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-        stored = PP.process_purchases(tables.purchase_requests, None, None, None,
-                                      directory=spark.table(directory),
-                                      prices=spark.table(prices))
-        text = formatted(stored)
-        inline = PP.process_purchases(tables.purchase_requests, tables.sessions, tables.users,
-                                      tables.products)
-        assert rows_of(stored) == rows_of(inline)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "32m")
-    scans = [line for line in text.splitlines() if "Exchange" in line]
-    # the de-duplication and the two lookups shuffle the requests; the stored
-    # lookup tables are read bucket by bucket, with no shuffle of their own
-    assert len(scans) == 3, text
+    dimensions.store_price_table(tables.products, prices, str(tmp_path / "p"))
+    dimensions.store_session_directory(tables.sessions, tables.users, directory, str(tmp_path / "d"))
+    stored = PP.process_purchases(tables.purchase_requests, None, None, None,
+                                  directory=spark.table(directory), prices=spark.table(prices))
+    inline = PP.process_purchases(tables.purchase_requests, tables.sessions, tables.users,
+                                  tables.products)
+    assert rows_of(stored) == rows_of(inline)
 
 
 def test_listings_with_a_stored_directory_give_the_same_answer(spark, tables, tmp_path):
@@ -94,7 +116,7 @@ def test_listings_with_a_stored_directory_give_the_same_answer(spark, tables, tm
     from souk.sources import dimensions
     name = f"directory_{tmp_path.name.replace('-', '_')}"
     dimensions.store_session_directory(tables.sessions, tables.users, name,
-                                       str(tmp_path / "d"), 4)
+                                       str(tmp_path / "d"))
     stored = LP2.add_products(tables.product_requests, None, None,
                               directory=spark.table(name))
     inline = LP2.add_products(tables.product_requests, tables.sessions, tables.users)

@@ -291,9 +291,9 @@ def test_purchase_batches_priced_from_stored_lookups(spark, work, folder):
     from souk.sources import dimensions
     t = TableFolder(spark, folder)
     suffix = os.path.basename(work).replace("-", "_")
-    dimensions.store_price_table(t.products, f"prices_{suffix}", os.path.join(work, "p"), 4)
+    dimensions.store_price_table(t.products, f"prices_{suffix}", os.path.join(work, "p"))
     dimensions.store_session_directory(t.sessions, t.users, f"dir_{suffix}",
-                                       os.path.join(work, "d"), 4)
+                                       os.path.join(work, "d"))
     stored = BatchTable(spark, os.path.join(work, "stored"), PURCHASE_MESSAGES)
     inline = BatchTable(spark, os.path.join(work, "inline"), PURCHASE_MESSAGES)
     batch = read_table(spark, folder, "purchase_requests")
@@ -303,3 +303,35 @@ def test_purchase_batches_priced_from_stored_lookups(spark, work, folder):
     P.purchase_batch_handler(lambda: t.sessions, lambda: t.users, lambda: t.products,
                              inline)(batch, 0)
     assert rows_of(decode_events(stored.read())) == rows_of(decode_events(inline.read()))
+
+
+def test_half_written_batches_are_written_again(spark, work, folder):
+    """What a lost commit leaves behind is neither read nor taken as complete."""
+    t = TableFolder(spark, folder)
+    tables = {name: BatchTable(spark, os.path.join(work, name), schema) for name, schema in (
+        ("messages", PURCHASE_MESSAGES), ("listed", LISTING_OUTCOMES), ("timed", LISTING_OUTCOMES),
+        ("signups", REGISTRATION_RESULTS), ("users", USERS), ("logins", LOGIN_OUTCOMES),
+        ("sessions", SESSIONS), ("ends", P.SESSION_END_UPDATES))}
+    catalog = "half_catalog_" + os.path.basename(work).replace("-", "_")
+    catalog_store.create_or_replace(t.products, catalog, os.path.join(work, "catalog"))
+    sessions, users, products = (lambda: t.sessions), (lambda: t.users), (lambda: t.products)
+    listing = lambda out, timed: P.listing_batch_handler(spark, sessions, users, catalog, out,
+                                                         at_request_time=timed)
+    runs = [("purchase_requests", P.purchase_batch_handler(sessions, users, products, tables["messages"])),
+            ("product_requests", listing(tables["listed"], False)),
+            ("product_requests", listing(tables["timed"], True)),
+            ("registration_requests", P.registration_batch_handler(users, tables["signups"], tables["users"])),
+            ("login_attempts", P.login_batch_handler(users, tables["logins"], tables["sessions"])),
+            ("logout_requests", P.logout_batch_handler(sessions, tables["ends"]))]
+    for name, handler in runs:
+        handler(read_table(spark, folder, name), 0)
+    whole = {name: table.read().count() for name, table in tables.items()}
+    assert all(whole.values())
+    # Undo the completion marks and take away a file, as a commit cut off midway would.
+    for name in tables:
+        (attempt,) = os.listdir(os.path.join(work, name, "batch-0"))
+        os.remove(os.path.join(work, name, "batch-0", attempt, "_SUCCESS"))
+        assert tables[name].read().count() == 0
+    for name, handler in runs:
+        handler(read_table(spark, folder, name), 0)
+    assert {name: table.read().count() for name, table in tables.items()} == whole
