@@ -4,20 +4,14 @@
 
 The job reads the marketplace tables of the folder (``<name>.parquet``) and
 its result is written as Parquet to ``--out``, or its first rows are shown.
-``hot-keys`` prints the hot session tokens and products of the purchase
-requests, to pass to later runs of the purchase pipeline.
 """
 
 from __future__ import annotations
 
 import argparse
-import json
 
-from souk.jobs import accounts, catalog, purchases, streams
-from souk.operators.skew import DEFAULT_SUPPORT
-from souk.plans import purchases as purchase_plan
+from souk.jobs import accounts, catalog, purchases, reports, streams
 from souk.session import build_session
-from souk.sources.tables import TableFolder
 
 JOBS = {
     "process_purchases": purchases.process_purchases_job,
@@ -37,6 +31,10 @@ JOBS = {
     "resolve_roles": accounts.resolve_roles_job,
     "init_accounts": accounts.init_accounts_job,
     "account_lifecycle": accounts.account_lifecycle_job,
+    "purchase_topic_consume": reports.purchase_topic_consume_job,
+    "seller_sales_report": reports.seller_sales_report_job,
+    "daily_activity_report": reports.daily_activity_report_job,
+    "products_bought_together": reports.products_bought_together_job,
     "purchase_stream": streams.purchase_stream_job,
     "listing_stream": streams.listing_stream_job,
     "registration_stream": streams.registration_stream_job,
@@ -45,23 +43,14 @@ JOBS = {
 }
 
 
-def hot_keys(spark, tables_dir: str) -> None:
-    """Print the hot session tokens and products of the purchase requests as JSON."""
-    requests = TableFolder(spark, tables_dir).purchase_requests
-    print(json.dumps(purchase_plan.hot_keys(requests, DEFAULT_SUPPORT, min_input_bytes=0)))
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="souk", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS) + ["hot-keys"])
+    parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    if args.job == "hot-keys":
-        hot_keys(spark, args.tables_dir)
-        return
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.parquet(args.out)

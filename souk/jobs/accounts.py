@@ -240,10 +240,14 @@ def account_tables_create_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def account_table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The users table read as parallel ranges of user id."""
-    users = TableFolder(spark, tables_dir).users
+    """The users and sessions tables, each read as parallel ranges of user id."""
+    t = TableFolder(spark, tables_dir)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return read_in_ranges(users, "user_id", parts)
+    users, sessions = (read_in_ranges(rows, "user_id", parts).withColumn("table_name", F.lit(name))
+                       for name, rows in (("users", t.users), ("sessions", t.sessions)))
+    return (users.unionByName(sessions, allowMissingColumns=True)
+            .select("table_name", "user_id", "user_login", "user_password", "user_role",
+                    "session_token", "session_start", "session_end"))
 
 
 # ---------------------------------------------------------------- whole chain

@@ -67,6 +67,17 @@ def catalog_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan(spark, table)
 
 
+def catalog_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog after its many small files were merged into few."""
+    products = TableFolder(spark, tables_dir).products
+    table, location = _table_name(), new_work_dir(spark, "catalog")
+    # Every task leaves a file in each category it meets, as separate appends do.
+    (products.repartition(16).write.partitionBy("category")
+     .option("path", f"{location}/scattered").saveAsTable(table))
+    store.compact(spark, table, location)
+    return store.scan(spark, table)
+
+
 def catalog_exists_guard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the products to a catalog table, refusing when it is missing.
 
@@ -172,7 +183,9 @@ def listing_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def product_record_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog fields built for each accepted listing."""
-    return listings.product_records(add_products_job(spark, tables_dir))
+    t = TableFolder(spark, tables_dir)
+    return listings.product_records(
+        listings.add_products(t.product_requests, t.sessions, t.users))
 
 
 def product_request_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ SEED_USERS = _schema(
     ("user_login", StringType()), ("user_password", StringType()),
     ("user_role", StringType()))
 
+# The purchases topic as the broker keeps it.
+PURCHASE_TOPIC = _schema(
+    ("message_offset", LongType()), ("value", BinaryType()),
+    ("published_at", TimestampType()))
+
 TABLES = {
     "products": PRODUCTS,
     "users": USERS,
@@ -70,6 +75,7 @@ TABLES = {
     "login_attempts": LOGIN_ATTEMPTS,
     "logout_requests": LOGOUT_REQUESTS,
     "seed_users": SEED_USERS,
+    "purchase_messages": PURCHASE_TOPIC,
 }
 
 # Outcome schemas.

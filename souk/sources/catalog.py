@@ -45,17 +45,18 @@ def create_or_replace(rows: DataFrame, table: str, location: str,
                       fmt: str = "parquet") -> str:
     """Make ``table`` hold exactly ``rows``, partitioned by category.
 
-    Any table of that name is dropped first, so nothing of it survives.
-    Returns the folder the new table lives in.
+    Nothing of an earlier table of that name survives.  Table formats that
+    can replace a table in one step do so; a Parquet table is dropped first.
+    Returns the folder a Parquet table lives in.
     """
     spark = rows.sparkSession
     path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
-    drop_table(spark, table)
     if fmt == "parquet":
+        drop_table(spark, table)
         (_for_write(rows).write.format("parquet").partitionBy("category")
          .option("path", path).saveAsTable(table))
     else:
-        _for_write(rows).writeTo(table).using(fmt).partitionedBy(F.col("category")).create()
+        _for_write(rows).writeTo(table).using(fmt).partitionedBy(F.col("category")).createOrReplace()
     return path
 
 
@@ -76,6 +77,27 @@ def append(rows: DataFrame, table: str) -> int:
     return int(seen.get["rows"])
 
 
+def compact(spark: SparkSession, table: str, location: str) -> str:
+    """Rewrite a Parquet catalog table into few files, rows unchanged.
+
+    The new files are complete before the table changes hands, in two steps
+    of the session catalog; if the second fails the first is undone.  The old
+    table stays as ``<table>_before_<id>``, for readers that still use it,
+    until it is dropped.  Returns that name.
+    """
+    mark = uuid.uuid4().hex[:12]
+    fresh, old = f"{table}_compact_{mark}", f"{table}_before_{mark}"
+    spark.catalog.refreshTable(table)
+    create_or_replace(scan(spark, table), fresh, location)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old.rsplit('.', 1)[-1]}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {table.rsplit('.', 1)[-1]}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {table.rsplit('.', 1)[-1]}")
+        raise
+    return old
+
+
 def scan(spark: SparkSession, table: str) -> DataFrame:
     """Every catalog row, columns in declared order.
 

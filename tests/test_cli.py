@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 
@@ -15,10 +14,3 @@ def test_job_result_is_written(spark):
     main(["first_match", tables_dir("sf0.001"), "--out", out])
     products = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "products.parquet"))
     assert spark.read.parquet(out).count() == products.select("product_id").distinct().count()
-
-
-def test_hot_keys_are_printed(spark, capsys):
-    main(["hot-keys", tables_dir("sf0.001")])
-    printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert set(printed) == {"token", "product"}
-    assert all(len(v) <= 100 for v in printed.values())
