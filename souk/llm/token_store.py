@@ -1,8 +1,8 @@
 """Token ids of documents in raw binary files with keyed access.
 
 The store is a folder.  Each shard has a payload file, nothing but ids as
-little-endian unsigned 32-bit numbers, and an index file: a minimal perfect
-hash from document keys to places in the payload.  Shards hold consecutive
+little-endian unsigned numbers of 16 bits, or 32 for a large vocabulary, and an
+index file: a minimal perfect hash from document keys to places in the payload.  Shards hold consecutive
 ranges of keys in ascending order.  A manifest, written last, names the files
 that count, so what a lost or repeated task left behind is never read.
 """
@@ -43,10 +43,11 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as 32-bit numbers."""
+        """Ids of each text, as numbers of ``width`` bytes."""
         if len(self.known) > _CACHED_CHUNKS:
             self.known.clear()
         cut = [blank_chunks(t) for t in texts]
@@ -54,8 +55,9 @@ class TextEncoder:
         if unknown:
             found = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
             lengths = [len(e) for e in found]
-            ids = np.fromiter((i for e in found for i in e.ids), "<u4", sum(lengths)).tobytes()
-            ends = (4 * np.cumsum(lengths)).tolist()
+            ids = np.fromiter((i for e in found for i in e.ids), f"<u{self.width}",
+                              sum(lengths)).tobytes()
+            ends = (self.width * np.cumsum(lengths)).tolist()
             self.known.update(zip(unknown, (ids[a:b] for a, b in zip([0, *ends], ends))))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
@@ -102,6 +104,7 @@ class TokenStore:
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder, store = _encoder(tokenizer_file), _open_folder(folder)
+            width = encoder.width
             name = uuid.uuid4().hex
             keys, lengths = [], []
             out = None
@@ -113,8 +116,8 @@ class TokenStore:
                 keys.append(batch.column("key").to_numpy())
                 for group in _groups([t or "" for t in batch.column("text").to_pylist()]):
                     for ids in encoder.encode(group):
-                        out.write(ids + END_ID.to_bytes(4, "little"))
-                        lengths.append(len(ids) // 4 + 1)
+                        out.write(ids + END_ID.to_bytes(width, "little"))
+                        lengths.append(len(ids) // width + 1)
             if out is None:
                 return
             out.close()
@@ -127,7 +130,7 @@ class TokenStore:
             first_of[slots], count_of[slots] = first, count
             held = io.BytesIO()
             np.savez(held, sizes=index.sizes, words=index.words, fingerprints=index.fingerprints,
-                     first=first_of, count=count_of, ends=ends)
+                     first=first_of, count=count_of, ends=ends, width=width)
             with store.open_output_stream(f"{name}.index") as file:
                 file.write(held.getvalue())
             yield pa.RecordBatch.from_arrays(
@@ -153,7 +156,8 @@ class TokenStore:
         """``key``, ``start``, ``n_tokens`` and ``ids`` of the documents with these keys.
 
         ``keys`` has one column; each of its distinct values is looked up
-        once.  ``start`` counts the ids of all documents before this one.  A
+        once.  ``ids`` holds 32-bit numbers, whatever the files hold, and
+        ``start`` counts the ids of all documents before this one.  A
         key that the store does not hold gives no row.
         """
         column = keys.columns[0]
@@ -188,11 +192,12 @@ class TokenStore:
                     own, slots = own[slots >= 0], slots[slots >= 0]
                     count = index["count"][slots]
                     at = np.repeat(index["first"][slots] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                    ends, own = index["ends"][at], np.repeat(own, count)
+                    ends, own, width = index["ends"][at], np.repeat(own, count), int(index["width"])
                     starts = np.where(at > 0, index["ends"][at - 1], 0)
                     for a in range(0, len(own), 512):
                         part = slice(a, a + 512)
-                        ids = [payload.read_at(4 * int(e - s), 4 * int(s))
+                        ids = [np.frombuffer(payload.read_at(width * int(e - s), width * int(s)),
+                                             f"<u{width}").astype("<u4").tobytes()
                                for s, e in zip(starts[part], ends[part])]
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(own[part]), pa.array(starts[part] + before[shard]),
