@@ -221,7 +221,9 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
     ``docs`` has ``text`` and ``lang``; every row gets a verdict, and columns
     of those three names are replaced.  The figures are stored once with the
     rows (without ``text`` unless ``keep_text``), and the bands come from what
-    was stored.  Null, empty and short texts fail the base rules.
+    was stored.  They are broadcast: a row for each language or script and
+    doubling of length, of which there are fewer than 64.  Null, empty and
+    short texts fail the base rules.
     """
     stats, group = free_name(docs, "fertility_stats"), free_name(docs, "writing_group")
     rows = docs.withColumns({group: writing_group(docs["text"], docs["lang"]),
@@ -229,7 +231,7 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
     stored = write_once(rows if keep_text else rows.drop("text"), "fertility")
     bands = rejection_bands(stored.select(F.col(group).alias("writing_group"),
                                           F.col(stats).alias("stats")))
-    judged = stored.join(bands, (stored[group] == bands["writing_group"])
+    judged = stored.join(F.broadcast(bands), (stored[group] == bands["writing_group"])
                          & (length_class(stored[stats]) == bands["length_class"]), "left")
     inside = F.lit(True)
     for name in LEAST_REACH:
