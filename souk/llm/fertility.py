@@ -5,8 +5,9 @@ not made for (symbol soup, shouting, word salad) breaks into many short
 pieces, falls back to raw bytes or repeats few tokens.  Each document gets
 its characters per token, byte-fallback share and token entropy; a document
 outside the band of its language on any of them is rejected.  A document
-without a language is judged by its script instead.  Bands are kept for each
-doubling of the document length, as short texts vary more.
+without a language is judged by its script instead.  Each doubling of the
+document length has two bands: short texts vary more, and a narrow class of
+lengths keeps the usual fall of entropy with length out of the band's width.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SYMBOLS = "#*$%&|<>"
 BAND_REACH = 4.0
 # Bands reach at least this far beyond the quartiles, divided by the square root
 # of the number of words: what chance does to a figure of a short text.
-LEAST_REACH = {"chars_per_token": 2.5, "byte_share": 0.5, "token_entropy": 1.5}
+LEAST_REACH = {"chars_per_token": 2.5, "byte_share": 0.5, "token_entropy": 1.0}
 _CACHED_WORDS = 500_000
 
 STATS = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long,"
@@ -186,8 +187,8 @@ def writing_group(text: Column, lang: Column) -> Column:
 
 
 def length_class(stats: Column) -> Column:
-    """How often the number of words can be halved: a band holds one doubling."""
-    return F.floor(F.log2(F.greatest(stats["n_words"], F.lit(1))))
+    """Twice the logarithm of the number of words: a band holds half a doubling."""
+    return F.floor(2 * F.log2(F.greatest(stats["n_words"], F.lit(1))))
 
 
 def rejection_bands(stats: DataFrame, reach: float = BAND_REACH) -> DataFrame:
@@ -209,7 +210,7 @@ def rejection_bands(stats: DataFrame, reach: float = BAND_REACH) -> DataFrame:
                  .agg(F.expr("percentile(value, array(0.25D, 0.75D), count)").alias("q")))
     least = F.create_map(*[F.lit(x) for pair in LEAST_REACH.items() for x in pair])
     margin = F.greatest(reach * (F.col("q")[1] - F.col("q")[0]),
-                        least[F.col("name")] / F.sqrt(F.pow(F.lit(2.0), "length_class")))
+                        least[F.col("name")] / F.pow(F.lit(2.0), F.col("length_class") / 4))
     limits = F.struct((F.col("q")[0] - margin).alias("low"), (F.col("q")[1] + margin).alias("high"))
     return (quartiles.groupBy(*band)
             .agg(F.map_from_entries(F.collect_list(F.struct("name", limits))).alias("bands")))
@@ -222,7 +223,7 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
     of those three names are replaced.  The figures are stored once with the
     rows (without ``text`` unless ``keep_text``), and the bands come from what
     was stored.  They are broadcast: a row for each language or script and
-    doubling of length, of which there are fewer than 64.  Null, empty and
+    half doubling of length, of which there are fewer than 128.  Null, empty and
     short texts fail the base rules.
     """
     stats, group = free_name(docs, "fertility_stats"), free_name(docs, "writing_group")
