@@ -142,9 +142,10 @@ def train_language_model(labelled: DataFrame,
     """Fit a model on ``text`` and ``lang``; rows where either is null don't count.
 
     Document frequencies cover every labelled row.  The regression is fitted
-    on about ``texts_per_language`` rows of each language, picked by a hash of
-    the text; a fifth of them only fit the temperature.  Without any labelled
-    row there is no model (``None``).
+    on at most about ``texts_per_language`` texts of each language, picked by a
+    hash of the text and each used once, however many copies it has; a fifth
+    of them only fit the temperature.  Without any labelled row there is no
+    model (``None``).
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     per_language = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n"))
@@ -164,6 +165,7 @@ def train_language_model(labelled: DataFrame,
                            (lang, min(1.0, texts_per_language / per_language[lang]))])
     picked = (labelled
               .where(uniform_hash(F.col("text")) < share[F.col("lang")])
+              .dropDuplicates()
               .withColumn("calibrates", F.xxhash64("text", F.lit(1)) % 5 == 0))
     vectors = picked.mapInArrow(
         _sparse_vectors, "lang string, calibrates boolean, buckets binary, counts binary")

@@ -106,15 +106,18 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_
     """Learn from the texts of ``docs`` that ``labels`` marks toxic 1 or 0.
 
     At most ``training_texts`` labelled keys are used, picked by a hash of the
-    key, so the frame broadcast to find their texts has a fixed bound.  Rows
-    with a null key, text or label don't count.  With no labelled text the
-    model scores every text 0.5.
+    key, so the frame broadcast to find their texts has a fixed bound.  A key
+    that several documents share stands for one text, the first in order.
+    Rows with a null key, text or label don't count.  With no labelled text
+    the model scores every text 0.5.
     """
     picked = (labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1))
               .groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64(key), key).limit(training_texts))
     texts = write_once(docs.select(key, "text").where("text IS NOT NULL")
-                       .join(F.broadcast(picked), key), "toxicity-training")
+                       .join(F.broadcast(picked), key)
+                       .groupBy(key).agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")),
+                       "toxicity-training")
     by_label = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = by_label.get(1, 0), by_label.get(0, 0)
     telling = sorted((r.bucket, r.ratio) for r in
