@@ -177,7 +177,7 @@ def build_index(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embed
     """A stored index of every usable vector: one row per shard, see :data:`INDEX`.
 
     Vectors of different lengths are indexed apart.  Shards are picked by a
-    hash of the whole row, so equal vectors and close ones spread evenly.
+    hash of the id, so equal vectors and close ones spread evenly.
     """
     rows = (vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
             .where(F.col("id").isNotNull() & usable(F.col("vector")))

@@ -108,10 +108,10 @@ def token_ids_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     """Digests of each document's token ids and of the bytes they decode to."""
     docs = read_corpus(spark, tables_dir, "documents")
     ranks = vocabulary(RANK_VOCABULARY, tokenizer_dir)
-    ids = docs.select("doc_id", rank_queue_bpe.token_ids(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(rank_queue_bpe.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", rank_queue_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,12 +139,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays.  A
-    document without an id can't be named as a copy and stays.
+    Rows that repeat an id are one document, of which one row stays, the same
+    one in every run.  A document without an id can't be named as a copy and
+    stays.
     """
     groups = simhash.near_duplicate_groups(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(0)))
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns)))
     kept = docs.join(first, "doc_id", "left_semi").withColumn("turn_of_id", turn)
     return (kept.where("turn_of_id = 1").select(*docs.columns)
             .union(docs.where("doc_id IS NULL").select(*docs.columns)))

@@ -264,6 +264,22 @@ def token_ids(text: Column, rank_file: str) -> Column:
     return encode(text)
 
 
+def round_trip(text: Column, rank_file: str) -> Column:
+    """A struct of :func:`token_ids` and the bytes that they decode to.
+
+    One Python worker does both, which holds the vocabulary once.
+    """
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        encoding = load_encoding(rank_file)
+        ids = pa.array(encoding.encode([t or "" for t in texts.to_pylist()]), pa.binary())
+        decoded = pa.array((encoding.decode(i.as_py()) for i in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+    return encode_and_decode(text)
+
+
 def decoded_bytes(ids: Column, rank_file: str) -> Column:
     """The bytes that a column of :func:`token_ids` stands for."""
 

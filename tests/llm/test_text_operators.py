@@ -39,6 +39,9 @@ def test_rank_queue_encodes_like_tiktoken(spark, odd, empty, vocabularies):
     assert len(back) == len(TEXTS)
     for r in back:
         assert bytes(r.ids) == want(r.text) and bytes(r.back) == (r.text or "").encode()
+    both = odd.select("text", rank_queue_bpe.round_trip(F.col("text"), path).alias("coded")).collect()
+    assert all((bytes(r.coded.ids), bytes(r.coded.decoded)) == (want(r.text), (r.text or "").encode())
+               for r in both)
     rnd = random.Random(5)
     mixed = ["".join(rnd.choice("ab  \n\té　\x85\x1c!'s9中x") for _ in range(rnd.randint(0, 40)))
              for _ in range(500)]
@@ -183,6 +186,19 @@ def test_toxic_words_are_learned_and_found_in_long_texts(spark, odd, empty):
         assert len(got) == len(TEXTS) and all(0 <= r.s <= 1 for r in got)
 
 
+def test_copies_do_not_swell_the_training_rows(spark, monkeypatch):
+    # Made-up labelled texts, one of which has a thousand copies.
+    rows = [(i, prose(i, 30), "xx") for i in range(20)] + [(7, prose(7, 30), "xx")] * 1000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = []
+    for module, trainer in ((language_id, "follow_regularised_leader"), (toxicity, "fit_logistic")):
+        train = getattr(module, trainer)
+        monkeypatch.setattr(module, trainer, lambda rows, *a, train=train: learned.append(len(rows)) or train(rows, *a))
+    language_id.train_language_model(docs)
+    toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    assert 0 < learned[0] <= 20 and learned[1] == 20
+
+
 def test_quality_figures_and_bands(spark, odd, empty, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     table = fertility.WordTokens(path)
