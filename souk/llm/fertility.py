@@ -5,9 +5,9 @@ not made for (symbol soup, shouting, word salad) breaks into many short
 pieces, falls back to raw bytes or repeats few tokens.  Each document gets
 its characters per token, byte-fallback share and token entropy; a document
 outside the band of its language on any of them is rejected.  A document
-without a language is judged by its script instead.  Each doubling of the
-document length has two bands: short texts vary more, and a narrow class of
-lengths keeps the usual fall of entropy with length out of the band's width.
+without a language is judged by its script instead.  None of the figures has a
+trend with length, but short texts vary more, so a band narrows with the square
+root of the number of words.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from souk.llm.common import ASCII_BLANKS, free_name
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
-# A band reaches this many times the middle half's width beyond its quartiles.
-BAND_REACH = 4.0
-# Bands reach at least this far beyond the quartiles, divided by the square root
-# of the number of words: what chance does to a figure of a short text.
-LEAST_REACH = {"chars_per_token": 2.5, "byte_share": 0.5, "token_entropy": 1.0}
+# How far a band reaches from the median of its language: so many times the median
+# deviation at the document's length, and at least the second number at any length.
+REACH = {"chars_per_token": (8.0, 0.3), "byte_share": (8.0, 0.05), "token_entropy": (6.0, 0.2)}
+# Token entropy is the mean over windows of this many tokens.  A text that passes the
+# base rules has as many.
+ENTROPY_WINDOW = 50
 _CACHED_WORDS = 500_000
 
 STATS = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long,"
@@ -126,12 +127,22 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(text: str | None, table: WordTokens) -> tuple:
-    """The figures of :data:`STATS` for one whole text; a null text has no word.
+def window_entropy(tokens: np.ndarray, window: int = ENTROPY_WINDOW) -> float:
+    """Mean entropy in bits of the tokens in each window of a text.
 
-    ``token_entropy`` is in bits, over the most that many tokens could have,
-    so it runs from 0 (one token repeated) to 1 (no token twice).
+    The last window ends with the text and may overlap the one before it.  A
+    shorter text is one window.
     """
+    count = len(tokens)
+    if count > window and count % window:
+        tokens = np.concatenate([tokens[:count - count % window], tokens[-window:]])
+    places = np.arange(len(tokens)) // window * (int(tokens.max()) + 1)
+    repeats = np.unique(places + tokens, return_counts=True)[1]
+    return float(np.log2(min(count, window)) - (repeats * np.log2(repeats)).sum() / len(tokens))
+
+
+def measure(text: str | None, table: WordTokens) -> tuple:
+    """The figures of :data:`STATS` for one whole text; a null text has no word."""
     text = text or ""
     words = text.encode("utf-8", "replace").split()
     if not words:
@@ -142,13 +153,10 @@ def measure(text: str | None, table: WordTokens) -> tuple:
     table.settle()
     tokens = table.of(numbers)
     word_chars = len(text) - sum(map(text.count, ASCII_BLANKS))
-    counts = np.bincount(tokens)
-    shares = counts[counts > 0] / max(1, len(tokens))
-    most = np.log2(min(len(tokens), len(table.is_byte))) if len(tokens) > 1 else 0.0
     return (len(words), word_chars, sum(map(text.count, SYMBOLS)), repeated_lines(text),
             repeated_words(numbers), len(tokens), word_chars / max(1, len(tokens)),
             float(table.is_byte[tokens].mean()) if len(tokens) else 0.0,
-            float(-(shares * np.log2(shares)).sum() / most) if most else 0.0)
+            window_entropy(tokens) if len(tokens) else 0.0)
 
 
 def fertility_stats(text: Column, model_file: str) -> Column:
@@ -186,34 +194,29 @@ def writing_group(text: Column, lang: Column) -> Column:
         F.coalesce(F.greatest(*counts)["name"], F.lit("script:none")))
 
 
-def length_class(stats: Column) -> Column:
-    """Twice the logarithm of the number of words: a band holds half a doubling."""
-    return F.floor(2 * F.log2(F.greatest(stats["n_words"], F.lit(1))))
-
-
-def rejection_bands(stats: DataFrame, reach: float = BAND_REACH) -> DataFrame:
-    """``writing_group``, ``length_class`` and a map ``bands`` of accepted figures.
+def rejection_bands(stats: DataFrame) -> DataFrame:
+    """``writing_group`` and a map ``bands`` from each figure to ``centre`` and ``spread``.
 
-    ``stats`` has ``writing_group`` and ``stats``.  Quartiles are those of all
-    documents that pass the base rules, exact to a thousandth: figures are
+    ``stats`` has ``writing_group`` and ``stats``.  The centre is the median of
+    all documents that pass the base rules.  The spread is the median distance
+    from it, times the square root of the number of words.  Figures are
     rounded and counted first, so a large language is a short table.
     """
-    figures = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.round(F.col("stats")[name], 3).alias("value"))
-        for name in LEAST_REACH])).alias("figure")
-    band = ["writing_group", "length_class"]
-    counted = (stats.where(~base_failed(F.col("stats")))
-               .select("writing_group", length_class(F.col("stats")).alias("length_class"), figures)
-               .groupBy(*band, F.col("figure.name").alias("name"), F.col("figure.value").alias("value"))
-               .count())
-    quartiles = (counted.groupBy(*band, "name")
-                 .agg(F.expr("percentile(value, array(0.25D, 0.75D), count)").alias("q")))
-    least = F.create_map(*[F.lit(x) for pair in LEAST_REACH.items() for x in pair])
-    margin = F.greatest(reach * (F.col("q")[1] - F.col("q")[0]),
-                        least[F.col("name")] / F.pow(F.lit(2.0), F.col("length_class") / 4))
-    limits = F.struct((F.col("q")[0] - margin).alias("low"), (F.col("q")[1] + margin).alias("high"))
-    return (quartiles.groupBy(*band)
-            .agg(F.map_from_entries(F.collect_list(F.struct("name", limits))).alias("bands")))
+    def medians(rows: DataFrame, value: Column, places: int, name: str) -> DataFrame:
+        counted = rows.groupBy("writing_group", "name", F.round(value, places).alias("value")).count()
+        return (counted.groupBy("writing_group", "name")
+                .agg(F.expr("percentile(value, 0.5D, count)").alias(name)))
+
+    figures = F.array(*[F.struct(F.lit(name).alias("name"), F.col("stats")[name].alias("value"))
+                        for name in REACH])
+    rows = (stats.where(~base_failed(F.col("stats")))
+            .select("writing_group", F.col("stats.n_words").alias("n_words"), F.inline(figures)))
+    centres = medians(rows, F.col("value"), 3, "centre")
+    apart = F.abs(F.col("value") - F.col("centre")) * F.sqrt("n_words")
+    spreads = medians(rows.join(F.broadcast(centres), ["writing_group", "name"]), apart, 2, "spread")
+    return (centres.join(spreads, ["writing_group", "name"]).groupBy("writing_group")
+            .agg(F.map_from_entries(F.collect_list(F.struct("name", F.struct("centre", "spread"))))
+                 .alias("bands")))
 
 
 def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True) -> DataFrame:
@@ -222,9 +225,8 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
     ``docs`` has ``text`` and ``lang``; every row gets a verdict, and columns
     of those three names are replaced.  The figures are stored once with the
     rows (without ``text`` unless ``keep_text``), and the bands come from what
-    was stored.  They are broadcast: a row for each language or script and
-    half doubling of length, of which there are fewer than 128.  Null, empty and
-    short texts fail the base rules.
+    was stored.  They are broadcast, one row for each language or script.
+    Null, empty and short texts fail the base rules.
     """
     stats, group = free_name(docs, "fertility_stats"), free_name(docs, "writing_group")
     rows = docs.withColumns({group: writing_group(docs["text"], docs["lang"]),
@@ -232,12 +234,12 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
     stored = write_once(rows if keep_text else rows.drop("text"), "fertility")
     bands = rejection_bands(stored.select(F.col(group).alias("writing_group"),
                                           F.col(stats).alias("stats")))
-    judged = stored.join(F.broadcast(bands), (stored[group] == bands["writing_group"])
-                         & (length_class(stored[stats]) == bands["length_class"]), "left")
+    judged = stored.join(F.broadcast(bands), stored[group] == bands["writing_group"], "left")
     inside = F.lit(True)
-    for name in LEAST_REACH:
-        limits = bands["bands"][name]
-        inside &= stored[stats][name].between(limits["low"], limits["high"])
+    for name, (times, least) in REACH.items():
+        band = bands["bands"][name]
+        reach = F.greatest(times * band["spread"] / F.sqrt(stored[stats]["n_words"]), F.lit(least))
+        inside &= F.abs(stored[stats][name] - band["centre"]) <= reach
     failed = base_failed(stored[stats])
     kept = [c for c in stored.columns if c not in (stats, group, "fertility", "base_failed", "kept")]
     return judged.select(*[stored[c] for c in kept], stored[stats].alias("fertility"),

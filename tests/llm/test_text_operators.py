@@ -219,3 +219,23 @@ def test_quality_figures_and_bands(spark, odd, empty, vocabularies):
     kept = {r.doc_id for r in fertility.judge_documents(docs, path, keep_text=False).where("kept").collect()}
     assert kept == set(range(60))
     assert fertility.judge_documents(empty, path).count() == 0
+
+
+def test_token_entropy_by_windows():
+    draws = np.random.default_rng(3)
+    for count in (1, 2, 49, 50, 51, 100, 777):
+        tokens = draws.integers(0, 30, count)
+        windows = [tokens[i:i + 50] for i in range(0, count - 49, 50)] or [tokens]
+        if count > 50 and count % 50:
+            windows.append(tokens[-50:])
+        each = [-sum(n / len(w) * np.log2(n / len(w)) for n in Counter(w.tolist()).values()) for w in windows]
+        assert np.isclose(fertility.window_entropy(tokens), np.mean(each))
+
+
+def test_symbol_runs_are_rejected_at_any_length(spark, vocabularies):
+    # Made-up prose, and the same with a run of symbols after each word.
+    rows = [(i, prose(i, 60 + 40 * i), "xx") for i in range(60)]
+    rows += [(100 + i, prose(i, 60 + 400 * i).replace(" ", "&&& "), "xx") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = fertility.judge_documents(docs, os.path.join(vocabularies, "piece_bpe_32k.model"))
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(60))
