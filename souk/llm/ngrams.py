@@ -1,7 +1,7 @@
 """Hashed character n-grams of whole texts, computed with numpy.
 
-Characters are lower-cased and folded to 12 bits, so five of them fit one
-64-bit number and an n-gram costs a few vector operations per character.
+An n-gram's hash grows out of that of the one a character shorter, so each
+length costs a few vector operations per character.
 Long texts are cut into overlapping pieces; every n-gram is seen once.
 """
 
@@ -11,34 +11,30 @@ from collections.abc import Iterator
 
 import numpy as np
 
-MAX_LENGTH = 5
 _PIECE = 1 << 20
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def folded_characters(text: str) -> np.ndarray:
-    """Lower-cased characters as 12-bit numbers, with a blank at either end."""
+def lower_characters(text: str) -> np.ndarray:
+    """Lower-cased code points, with a blank at either end; control characters are blanks."""
     raw = f" {text.lower()} ".encode("utf-32-le", "surrogatepass")
-    points = np.maximum(np.frombuffer(raw, dtype="<u4"), 32)
-    return ((points ^ (points >> 12)) & 0xFFF).astype(np.uint64)
+    return np.maximum(np.frombuffer(raw, dtype="<u4"), 32).astype(np.uint64)
 
 
 def hashed_ngrams(text: str, lengths: tuple[int, ...], bits: int) -> Iterator[np.ndarray]:
-    """Buckets in ``[0, 2**bits)`` of the text's n-grams, in pieces.
-
-    ``lengths`` are n-gram lengths from 1 to :data:`MAX_LENGTH`.
-    """
-    chars = folded_characters(text)
+    """Buckets in ``[0, 2**bits)`` of the text's n-grams of the given lengths, in pieces."""
+    chars = lower_characters(text)
     for start in range(0, len(chars), _PIECE):
         stop = min(start + _PIECE, len(chars))
-        window = chars[start:stop + MAX_LENGTH - 1]
-        packed = window
+        window = chars[start:stop + max(lengths) - 1]
+        grown = window
         for n in range(1, max(lengths) + 1):
             if n > 1:
-                if len(packed) < 2:
+                if len(grown) < 2:
                     break
-                packed = packed[:-1] | (window[n - 1:] << np.uint64(12 * (n - 1)))
+                grown = grown[:-1] * _STEP + window[n - 1:]
             if n in lengths:
-                own = packed[:stop - start]
+                own = grown[:stop - start]
                 mixed = (own ^ np.uint64(n << 60)) * _MIX
                 yield (mixed >> np.uint64(64 - bits)).astype(np.int64)

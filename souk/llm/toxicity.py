@@ -1,6 +1,6 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
-The presence of each hashed n-gram (4 and 5 characters) is scaled by its
+The presence of each hashed n-gram (4 and 6 characters) is scaled by its
 naive Bayes log-count ratio: how much more often toxic texts have it than
 others.  N-grams whose ratio could be chance count as nothing, which leaves a
 few thousand telling ones.  A logistic regression is then trained on the
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from souk.jobs.common import write_once
 from souk.llm.ngrams import hashed_ngrams
 
-LENGTHS = (4, 5)
+LENGTHS = (4, 6)
 BITS = 20
 # At most this many labelled texts train the classifier.
 TRAINING_TEXTS = 20_000
