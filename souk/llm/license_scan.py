@@ -1,9 +1,10 @@
 """Licence notices found by conditional compression.
 
 A passage that repeats a licence notice compresses far better when the notice
-is given to the compressor as a dictionary.  Candidate blocks are compressed
-with each known notice in turn; the notices are ranked by how much they save,
-and the best are confirmed or refused by the exact differences in wording.
+is given to the compressor as a dictionary.  Around each word that notices
+share, a window as long as each known notice is compressed with and without it;
+notices that save enough are confirmed or refused by the exact differences in
+wording.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import difflib
 import functools
 import re
+from array import array
+from bisect import bisect_right
 
 import pyarrow as pa
 import zstandard
@@ -43,15 +46,12 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 )
-# Every notice has one of these; a line without any can't start a block.
-_HINTS = ("licen", "permission is hereby", "redistribution and use", "terms of the")
-_HINT = re.compile("|".join(_HINTS))
+# Every notice has a word with one of these; they show where it would lie in a text.
+_HINTS = ("licen", "permission", "redistribution")
+_HINT = re.compile("|".join(f"({h})" for h in _HINTS), re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-# A block is the hinted line and as many following characters as a notice may need.
-_REACH = 600
-# Of the notices that save this share of a block, the best few are compared word by word.
+# Notices that save this share of the window are compared word by word.
 LEAST_SAVING = 0.2
-_COMPARED = 4
 # One wrong, missing or added word is allowed for so many words of a notice.
 WORDS_PER_DIFFERENCE = 12
 
@@ -73,21 +73,22 @@ class NoticeBook:
             dict_data=zstandard.ZstdCompressionDict(" ".join(words).encode(),
                                                     dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for _, words in self.notices]
+        # For each hint the notices that have it, and the number of words before it.
+        self.places = [[(i, k) for i, (_, words) in enumerate(self.notices)
+                        for k, word in enumerate(words) if hint in word] for hint in _HINTS]
 
-    def savings(self, words: list[str]) -> list[tuple[float, int]]:
-        """How much each notice shortens the compressed words, most first."""
-        block = " ".join(words).encode()
-        alone = len(self.alone.compress(block))
-        return sorted(((1 - len(c.compress(block)) / alone, i) for i, c in enumerate(self.given)),
-                      key=lambda x: (-x[0], x[1]))
+    def saving(self, notice: int, words: list[str]) -> float:
+        """The share by which a notice shortens the compressed words."""
+        window = " ".join(words).encode("utf-8", "replace")
+        return 1 - len(self.given[notice].compress(window)) / len(self.alone.compress(window))
 
-    def differences(self, notice: int, words: list[str]) -> tuple[int, str]:
-        """Words to change to get from a notice to the best place in ``words``."""
+    def differences(self, notice: int, words: list[str]) -> tuple[int, str, int]:
+        """Words to change to get from a notice to the best place in ``words``, and that place."""
         wanted = self.notices[notice][1]
         same = [m for m in difflib.SequenceMatcher(None, wanted, words, autojunk=False)
                 .get_matching_blocks() if m.size]
         if not same:
-            return len(wanted), ""
+            return len(wanted), "", 0
         first = max(0, same[0].b - same[0].a)
         last = min(len(words), same[-1].b + len(wanted) - same[-1].a)
         found, steps, total = words[first:last], [], 0
@@ -95,34 +96,37 @@ class NoticeBook:
             if kind != "equal":
                 total += max(b - a, d - c)
                 steps.append(f"{' '.join(wanted[a:b])} -> {' '.join(found[c:d])}")
-        return total, "; ".join(steps)
+        return total, "; ".join(steps), first
 
     def scan(self, text: str | None) -> list[tuple]:
         """Confirmed notices of a whole text, in order: (license, start, saving, differences, wording)."""
-        lowered = (text or "").lower()
+        text = text or ""
+        lowered = text.lower()
         if not any(h in lowered for h in _HINTS):
             return []
-        found, seen = [], set()
-        for hint in _HINT.finditer(lowered):
-            start = lowered.rfind("\n", 0, hint.start()) + 1
-            start = max(start, hint.start() - _REACH // 2)
-            for stop in dict.fromkeys(((lowered.find("\n", hint.end()) + 1 or len(lowered)),
-                                       hint.end() + _REACH)):
-                words = _WORD.findall(lowered, start, min(stop, hint.end() + _REACH))
-                if not words:
+        starts, ends = array("q"), array("q")
+        for word in _WORD.finditer(text):
+            starts.append(word.start())
+            ends.append(word.end())
+        found = {}
+        for hint in _HINT.finditer(text):
+            at = bisect_right(starts, hint.start()) - 1
+            confirmed = []
+            for i, before in self.places[hint.lastindex - 1]:
+                length = len(self.notices[i][1])
+                allowed = length // WORDS_PER_DIFFERENCE
+                low, high = max(0, at - before - allowed), at - before + length + allowed
+                words = [text[a:b].lower() for a, b in zip(starts[low:high], ends[low:high])]
+                saving = self.saving(i, words)
+                if saving < LEAST_SAVING:
                     continue
-                confirmed = []
-                for saving, i in self.savings(words)[:_COMPARED]:
-                    count, wording = self.differences(i, words)
-                    if saving >= LEAST_SAVING and count <= len(self.notices[i][1]) // WORDS_PER_DIFFERENCE:
-                        confirmed.append((count, -saving, i, wording))
-                if confirmed:
-                    count, saving, i, wording = min(confirmed)
-                    if (self.notices[i][0], start) not in seen:
-                        seen.add((self.notices[i][0], start))
-                        found.append((self.notices[i][0], start, -saving, count, wording))
-                    break
-        return found
+                count, wording, first = self.differences(i, words)
+                if count <= allowed:
+                    confirmed.append((count, -saving, i, starts[low + first], wording))
+            if confirmed:
+                count, saving, i, start, wording = min(confirmed)
+                found.setdefault((start, self.notices[i][0]), (-saving, count, wording))
+        return [(name, start, *rest) for (start, name), rest in sorted(found.items())]
 
 
 @functools.lru_cache(maxsize=4)
@@ -133,9 +137,9 @@ def _book(notices: tuple[tuple[str, str], ...]) -> NoticeBook:
 def license_notices(text: Column, notices: tuple[tuple[str, str], ...] = NOTICES) -> Column:
     """The licence notices of each whole text, as a :data:`FOUND` array.
 
-    ``start`` is the character where the block begins, ``saving`` the share of
-    its compressed size that the notice saves, and ``wording`` lists the exact
-    differences.  A null or empty text, or one without a notice, has an empty
+    ``start`` is the character where the notice begins, ``saving`` the share of
+    the compressed size there that the known wording saves, and ``wording`` lists
+    the exact differences.  A null or empty text, or one without a notice, has an empty
     array; repeated notices are listed each time.
     """
 

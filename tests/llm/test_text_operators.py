@@ -150,6 +150,14 @@ def test_license_notices_are_confirmed_by_wording(spark, odd, empty):
     assert empty.select(license_scan.license_notices(F.col("text"))).count() == 0
 
 
+@pytest.mark.parametrize("name, notice", license_scan.NOTICES)
+def test_license_notices_are_found_inside_running_text(name, notice):
+    # Made-up prose without line breaks around public licence notices.
+    text = f"{prose(1)} İ {notice}, {prose(2)}"
+    found = license_scan.NoticeBook().scan(text)
+    assert [(f[0], f[1], f[3]) for f in found] == [(name, text.index(notice), 0)]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, odd, empty):
     # Made-up languages: random words over different letters.
     def text(seed, letters):
