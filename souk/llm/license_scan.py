@@ -82,13 +82,13 @@ class NoticeBook:
         window = " ".join(words).encode("utf-8", "replace")
         return 1 - len(self.given[notice].compress(window)) / len(self.alone.compress(window))
 
-    def differences(self, notice: int, words: list[str]) -> tuple[int, str, int]:
-        """Words to change to get from a notice to the best place in ``words``, and that place."""
+    def differences(self, notice: int, words: list[str]) -> tuple[int, str, int, int]:
+        """Words to change to get from a notice to the best place in ``words``, and its bounds."""
         wanted = self.notices[notice][1]
         same = [m for m in difflib.SequenceMatcher(None, wanted, words, autojunk=False)
                 .get_matching_blocks() if m.size]
         if not same:
-            return len(wanted), "", 0
+            return len(wanted), "", 0, 0
         first = max(0, same[0].b - same[0].a)
         last = min(len(words), same[-1].b + len(wanted) - same[-1].a)
         found, steps, total = words[first:last], [], 0
@@ -96,7 +96,7 @@ class NoticeBook:
             if kind != "equal":
                 total += max(b - a, d - c)
                 steps.append(f"{' '.join(wanted[a:b])} -> {' '.join(found[c:d])}")
-        return total, "; ".join(steps), first
+        return total, "; ".join(steps), first, last
 
     def scan(self, text: str | None) -> list[tuple]:
         """Confirmed notices of a whole text, in order: (license, start, saving, differences, wording)."""
@@ -108,10 +108,9 @@ class NoticeBook:
         for word in _WORD.finditer(text):
             starts.append(word.start())
             ends.append(word.end())
-        found = {}
+        confirmed = set()
         for hint in _HINT.finditer(text):
             at = bisect_right(starts, hint.start()) - 1
-            confirmed = []
             for i, before in self.places[hint.lastindex - 1]:
                 length = len(self.notices[i][1])
                 allowed = length // WORDS_PER_DIFFERENCE
@@ -120,13 +119,16 @@ class NoticeBook:
                 saving = self.saving(i, words)
                 if saving < LEAST_SAVING:
                     continue
-                count, wording, first = self.differences(i, words)
+                count, wording, first, last = self.differences(i, words)
                 if count <= allowed:
-                    confirmed.append((count, -saving, i, starts[low + first], wording))
-            if confirmed:
-                count, saving, i, start, wording = min(confirmed)
-                found.setdefault((start, self.notices[i][0]), (-saving, count, wording))
-        return [(name, start, *rest) for (start, name), rest in sorted(found.items())]
+                    confirmed.add((count, -saving, i, low + first, low + last, wording))
+        # Each stretch of words counts for the notice that it matches best.
+        found, taken = [], bytearray(len(starts))
+        for count, saving, i, first, last, wording in sorted(confirmed):
+            if not any(taken[first:last]):
+                taken[first:last] = b"\1" * (last - first)
+                found.append((self.notices[i][0], starts[first], -saving, count, wording))
+        return sorted(found, key=lambda x: x[1])
 
 
 @functools.lru_cache(maxsize=4)

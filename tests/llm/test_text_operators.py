@@ -158,6 +158,15 @@ def test_license_notices_are_found_inside_running_text(name, notice):
     assert [(f[0], f[1], f[3]) for f in found] == [(name, text.index(notice), 0)]
 
 
+def test_every_license_of_a_line_is_found():
+    # A made-up document under two licences, which names one of them again.
+    text = ("Licensed under the Apache License, Version 2.0 or released under the MIT License. "
+            "Licensed under the Apache License, Version 2.0")
+    found = license_scan.NoticeBook().scan(text)
+    assert [f[:2] for f in found] == [("Apache-2.0", 0), ("MIT", text.index("released")),
+                                      ("Apache-2.0", text.rindex("Licensed"))]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, odd, empty):
     # Made-up languages: random words over different letters.
     def text(seed, letters):
