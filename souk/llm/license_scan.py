@@ -45,6 +45,26 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free"
+                 " Software Foundation, either version 3 of the License, or (at your option) any"
+                 " later version"),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free"
+                 " Software Foundation, either version 3 of the License, or (at your option) any"
+                 " later version"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free"
+                 " Software Foundation; either version 2.1 of the License, or (at your option) any"
+                 " later version"),
+    ("LGPL-2.0", "licensed under the GNU Lesser General Public License, version 2"),
+    ("LGPL-2.0", "under the terms of the GNU Lesser General Public License as published by the Free"
+                 " Software Foundation; either version 2 of the License, or (at your option) any"
+                 " later version"),
+    ("LGPL-2.0", "licensed under the GNU Library General Public License, version 2"),
+    ("LGPL-2.0", "under the terms of the GNU Library General Public License as published by the Free"
+                 " Software Foundation; either version 2 of the License, or (at your option) any"
+                 " later version"),
 )
 # Every notice has a word with one of these; they show where it would lie in a text.
 _HINTS = ("licen", "permission", "redistribution")
@@ -54,6 +74,9 @@ _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 LEAST_SAVING = 0.2
 # One wrong, missing or added word is allowed for so many words of a notice.
 WORDS_PER_DIFFERENCE = 12
+# Words that tell licences apart, as numbers do; none of them may differ.
+_NAMING = re.compile(r"\S*\d\S*|affero|apache|attribution\S*|cc|commons|creative|general|gnu|lesser"
+                     r"|library|mit|mozilla|public")
 
 FOUND = ("array<struct<license: string, start: int, saving: double, differences: int,"
          " wording: string>>")
@@ -82,8 +105,20 @@ class NoticeBook:
         window = " ".join(words).encode("utf-8", "replace")
         return 1 - len(self.given[notice].compress(window)) / len(self.alone.compress(window))
 
+    @staticmethod
+    def renamed(wanted: list[str], a: int, b: int, instead: list[str]) -> bool:
+        """Whether other words in place of ``wanted[a:b]`` name another licence or version."""
+        names = _NAMING.fullmatch
+        if any(map(names, wanted[a:b])):
+            return True
+        beside = [bool(names(w)) for w in (*wanted[max(0, a - 1):a], *wanted[b:b + 1])]
+        return bool(instead) and (beside == [True, True] or any(beside) and any(map(names, instead)))
+
     def differences(self, notice: int, words: list[str]) -> tuple[int, str, int, int]:
-        """Words to change to get from a notice to the best place in ``words``, and its bounds."""
+        """Words to change to get from a notice to the best place in ``words``, and its bounds.
+
+        A difference in the licence's name or version counts as a different notice.
+        """
         wanted = self.notices[notice][1]
         same = [m for m in difflib.SequenceMatcher(None, wanted, words, autojunk=False)
                 .get_matching_blocks() if m.size]
@@ -94,7 +129,7 @@ class NoticeBook:
         found, steps, total = words[first:last], [], 0
         for kind, a, b, c, d in difflib.SequenceMatcher(None, wanted, found, autojunk=False).get_opcodes():
             if kind != "equal":
-                total += max(b - a, d - c)
+                total += len(wanted) if self.renamed(wanted, a, b, found[c:d]) else max(b - a, d - c)
                 steps.append(f"{' '.join(wanted[a:b])} -> {' '.join(found[c:d])}")
         return total, "; ".join(steps), first, last
 

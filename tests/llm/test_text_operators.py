@@ -167,6 +167,20 @@ def test_every_license_of_a_line_is_found():
                                       ("Apache-2.0", text.rindex("Licensed"))]
 
 
+def test_license_names_and_versions_must_be_exact():
+    # Made-up variants of a public licence notice.
+    header = ("under the terms of the GNU {} Public License as published by the Free Software Foundation"
+              "{} either version {} of the License, or (at your option) any {} version")
+    cases = {("General", ",", "3", "later"): ["GPL-3.0"], ("General", ";", "2", "newer"): ["GPL-2.0"],
+             ("Affero General", ",", "3", "later"): ["AGPL-3.0"],
+             ("Lesser General", ";", "2.1", "later"): ["LGPL-2.1"],
+             ("Lesser General", ",", "3", "newer"): ["LGPL-3.0"],
+             ("Library General", ";", "2", "later"): ["LGPL-2.0"],
+             ("General", ",", "4", "later"): [], ("Invented General", ",", "3", "later"): []}
+    book = license_scan.NoticeBook()
+    assert {c: [f[0] for f in book.scan(header.format(*c))] for c in cases} == cases
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, odd, empty):
     # Made-up languages: random words over different letters.
     def text(seed, letters):
