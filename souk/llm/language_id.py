@@ -143,12 +143,13 @@ def train_language_model(labelled: DataFrame,
 
     Document frequencies cover every labelled row.  The regression is fitted
     on at most about ``texts_per_language`` texts of each language, picked by a
-    hash of the text and each used once, however many copies it has; a fifth
-    of them only fit the temperature.  Without any labelled row there is no
+    hash of the text and each used once, however many copies it has; a language
+    with fewer distinct texts uses them all.  A fifth only fit the temperature.  Without any labelled row there is no
     model (``None``).
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    per_language = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    per_language = {r.lang: r for r in labelled.groupBy("lang")
+                    .agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
                     .collect()}
     if not per_language:
         return None
@@ -156,13 +157,13 @@ def train_language_model(labelled: DataFrame,
     frequencies = (labelled.select("text")
                    .mapInArrow(_document_frequencies, "bucket long, texts long")
                    .groupBy("bucket").agg(F.sum("texts").alias("texts")).collect())
-    total = sum(per_language.values())
+    total = sum(r.rows for r in per_language.values())
     idf = np.full(1 << BITS, np.log(1.0 + total) + 1.0)
     for row in frequencies:
         idf[row.bucket] = np.log((1.0 + total) / (1.0 + row.texts)) + 1.0
 
     share = F.create_map(*[F.lit(x) for lang in languages for x in
-                           (lang, min(1.0, texts_per_language / per_language[lang]))])
+                           (lang, min(1.0, texts_per_language / per_language[lang].texts))])
     picked = (labelled
               .where(uniform_hash(F.col("text")) < share[F.col("lang")])
               .dropDuplicates()

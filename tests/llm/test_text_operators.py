@@ -230,6 +230,20 @@ def test_copies_do_not_swell_the_training_rows(spark, monkeypatch):
     assert 0 < learned[0] <= 20 and learned[1] == 20
 
 
+def test_copies_do_not_displace_a_languages_other_texts(spark, monkeypatch):
+    # Made-up labelled texts, one of which has a thousand copies.
+    rows = [(prose(i, 30), "xx") for i in range(40)] + [(prose(0, 30), "xx")] * 1000
+    used = []
+    train, fit = language_id.follow_regularised_leader, language_id.fit_temperature
+    monkeypatch.setattr(language_id, "follow_regularised_leader",
+                        lambda rows, *a: used.append(len(rows)) or train(rows, *a))
+    monkeypatch.setattr(language_id, "fit_temperature",
+                        lambda margins, labels: used.append(len(labels)) or fit(margins, labels))
+    language_id.train_language_model(spark.createDataFrame(rows, "text string, lang string"),
+                                     texts_per_language=50)
+    assert sum(used) == 40
+
+
 def test_quality_figures_and_bands(spark, odd, empty, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     table = fertility.WordTokens(path)
