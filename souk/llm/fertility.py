@@ -197,8 +197,9 @@ def writing_group(text: Column, lang: Column) -> Column:
 def rejection_bands(stats: DataFrame) -> DataFrame:
     """``writing_group`` and a map ``bands`` from each figure to ``centre`` and ``spread``.
 
-    ``stats`` has ``writing_group`` and ``stats``.  The centre is the median of
-    all documents that pass the base rules.  The spread is the median distance
+    ``stats`` has ``writing_group``, ``stats`` and ``text_hash``.  The centre is the
+    median of all distinct texts that pass the base rules, so that copies can't
+    narrow a band to their own figures.  The spread is the median distance
     from it, times the square root of the number of words.  Figures are
     rounded and counted first, so a large language is a short table.
     """
@@ -210,6 +211,7 @@ def rejection_bands(stats: DataFrame) -> DataFrame:
     figures = F.array(*[F.struct(F.lit(name).alias("name"), F.col("stats")[name].alias("value"))
                         for name in REACH])
     rows = (stats.where(~base_failed(F.col("stats")))
+            .groupBy("writing_group", "text_hash").agg(F.first("stats").alias("stats"))
             .select("writing_group", F.col("stats.n_words").alias("n_words"), F.inline(figures)))
     centres = medians(rows, F.col("value"), 3, "centre")
     apart = F.abs(F.col("value") - F.col("centre")) * F.sqrt("n_words")
@@ -229,11 +231,14 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
     Null, empty and short texts fail the base rules.
     """
     stats, group = free_name(docs, "fertility_stats"), free_name(docs, "writing_group")
+    text_hash = free_name(docs, "text_hash")
     rows = docs.withColumns({group: writing_group(docs["text"], docs["lang"]),
-                             stats: fertility_stats(docs["text"], model_file)})
+                             stats: fertility_stats(docs["text"], model_file),
+                             text_hash: F.xxhash64(docs["text"])})
     stored = write_once(rows if keep_text else rows.drop("text"), "fertility")
     bands = rejection_bands(stored.select(F.col(group).alias("writing_group"),
-                                          F.col(stats).alias("stats")))
+                                          F.col(stats).alias("stats"),
+                                          F.col(text_hash).alias("text_hash")))
     judged = stored.join(F.broadcast(bands), stored[group] == bands["writing_group"], "left")
     inside = F.lit(True)
     for name, (times, least) in REACH.items():
@@ -241,7 +246,7 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
         reach = F.greatest(times * band["spread"] / F.sqrt(stored[stats]["n_words"]), F.lit(least))
         inside &= F.abs(stored[stats][name] - band["centre"]) <= reach
     failed = base_failed(stored[stats])
-    kept = [c for c in stored.columns if c not in (stats, group, "fertility", "base_failed", "kept")]
+    kept = [c for c in stored.columns if c not in (stats, group, text_hash, "fertility", "base_failed", "kept")]
     return judged.select(*[stored[c] for c in kept], stored[stats].alias("fertility"),
                          failed.alias("base_failed"),
                          (~failed & F.coalesce(inside, F.lit(False))).alias("kept"))

@@ -266,6 +266,14 @@ def test_quality_figures_and_bands(spark, odd, empty, vocabularies):
     assert fertility.judge_documents(empty, path).count() == 0
 
 
+def test_copies_do_not_narrow_a_quality_band(spark, vocabularies):
+    # Made-up prose, one text of which has more copies than there are others.
+    rows = [(i, prose(i, 55 + i), "xx") for i in range(60)] + [(100 + i, prose(7, 62), "xx") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = fertility.judge_documents(docs, os.path.join(vocabularies, "piece_bpe_32k.model"))
+    assert judged.where("kept").count() == len(rows)
+
+
 def test_token_entropy_by_windows():
     draws = np.random.default_rng(3)
     for count in (1, 2, 49, 50, 51, 100, 777):
