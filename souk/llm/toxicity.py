@@ -106,14 +106,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_
     """Learn from the texts of ``docs`` that ``labels`` marks toxic 1 or 0.
 
     At most ``training_texts`` labelled keys are used, picked by a hash of the
-    key, so the frame broadcast to find their texts has a fixed bound.  A key
+    key, so the frame broadcast to find their texts has a fixed bound.  The
+    rarer label may fill half of it, and the bias is corrected for that.  A key
     that several documents share stands for one text, the first in order.
     Rows with a null key, text or label don't count.  With no labelled text
     the model scores every text 0.5.
     """
-    picked = (labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1))
-              .groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64(key), key).limit(training_texts))
+    known = write_once(labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1))
+                       .groupBy(key).agg(F.max("toxic").cast("int").alias("toxic")), "toxicity-labels")
+    count = {0: 0, 1: 0} | {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n"))
+                            .collect()}
+    bound = {label: max(training_texts // 2, training_texts - count[1 - label]) for label in count}
+    clean_keys, toxic_keys = (known.where(F.col("toxic") == label).orderBy(F.xxhash64(key), key)
+                              .limit(bound[label]) for label in (0, 1))
+    picked = clean_keys.union(toxic_keys)
     texts = write_once(docs.select(key, "text").where("text IS NOT NULL")
                        .join(F.broadcast(picked), key)
                        .groupBy(key).agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")),
@@ -143,6 +149,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_
         at = np.searchsorted(buckets, np.frombuffer(row.buckets, "<i4"))
         rows.append((at, _scaled(ratios[at]), row.toxic))
     model.weights, model.bias = fit_logistic(rows, len(buckets))
+    # The odds among the picked texts are not those among all labelled ones.
+    share = {label: min(1.0, bound[label] / max(1, count[label])) for label in count}
+    model.bias -= float(np.log(share[1] / share[0]))
     return model
 
 

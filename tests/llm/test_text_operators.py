@@ -217,6 +217,27 @@ def test_toxic_words_are_learned_and_found_in_long_texts(spark, odd, empty):
         assert len(got) == len(TEXTS) and all(0 <= r.s <= 1 for r in got)
 
 
+def test_rare_toxic_labels_all_train(spark, monkeypatch):
+    # Made-up insults in one of thirty made-up texts.
+    docs = spark.createDataFrame([(i, prose(i, 60) + " zubrick grolfen" * (i % 30 == 0)) for i in range(1500)],
+                                 "doc_id long, text string")
+    labels = docs.where("doc_id < 1200").selectExpr("doc_id", "int(doc_id % 30 = 0) AS toxic")
+    fit, fitted = toxicity.fit_logistic, []
+
+    def remember(rows, width):
+        fitted.append((Counter(r[2] for r in rows), fit(rows, width)))
+        return fitted[-1][1]
+
+    monkeypatch.setattr(toxicity, "fit_logistic", remember)
+    model = toxicity.train_toxicity_model(docs, labels, training_texts=200)
+    (by_label, (_, bias)), = fitted
+    assert by_label == {1: 40, 0: 160}
+    assert np.isclose(model.bias, bias + np.log(160 / 1160))
+    scores = docs.where("doc_id >= 1200").withColumn(
+        "score", toxicity.toxicity_column(spark, model, F.col("text"))).collect()
+    assert all((r.score >= toxicity.THRESHOLD) == (r.doc_id % 30 == 0) for r in scores)
+
+
 def test_copies_do_not_swell_the_training_rows(spark, monkeypatch):
     # Made-up labelled texts, one of which has a thousand copies.
     rows = [(i, prose(i, 30), "xx") for i in range(20)] + [(7, prose(7, 30), "xx")] * 1000
