@@ -159,7 +159,12 @@ def repeat_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each document, as little-endian 32-bit numbers."""
-    ids = rank_queue_bpe.token_ids(F.col("text"), vocabulary(RANK_VOCABULARY))
-    return (docs.select("doc_id", "lang", "source", ids.alias("ids"))
-            .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))
+    """The token ids of each document, as little-endian 32-bit numbers.
+
+    ``decoded_sha256`` is the digest of the bytes that the ids decode to.
+    """
+    coded = rank_queue_bpe.round_trip(F.col("text"), vocabulary(RANK_VOCABULARY))
+    return (docs.select("doc_id", "lang", "source", coded.alias("coded"))
+            .select("doc_id", "lang", "source", F.col("coded.ids").alias("ids"),
+                    (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("coded.decoded", 256).alias("decoded_sha256")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +110,9 @@ def test_one_document_of_each_group_stays(spark, small_dir):
     docs = spark.createDataFrame(rows + rows[:1], SCHEMA)
     kept = jobs.drop_near_duplicates(spark, docs, small_dir)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 5, 10, 15]
+
+
+def test_encoded_documents_decode_to_their_text(spark, odd, small_dir):
+    coded = jobs.encode_documents(spark, odd, small_dir).collect()
+    assert (sorted(r.decoded_sha256 for r in coded)
+            == sorted(hashlib.sha256((r[1] or "").encode()).hexdigest() for r in odd_rows()))
