@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm import (entropy_mix, fertility, histogram_sort, hnsw, language_id, license_scan,
@@ -139,16 +139,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays, the same
-    one in every run.  A document without an id can't be named as a copy and
-    stays.
+    Distinct texts stay even if they share an id or have none.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns)))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("turn_of_id", turn)
-    return (kept.where("turn_of_id = 1").select(*docs.columns)
-            .union(docs.where("doc_id IS NULL").select(*docs.columns)))
+    return simhash.one_of_each_group(docs)
 
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

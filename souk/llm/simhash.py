@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.jobs.common import write_once
+from souk.llm.common import free_name
 from souk.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -212,6 +213,15 @@ def near_links(prints: DataFrame, radius: int = RADIUS, block: int = BLOCK) -> D
             .groupBy("a", "b").applyInPandas(compare, "a long, b long"))
 
 
+def _components(marked: DataFrame, radius: int) -> DataFrame:
+    """``fp``, its ``component`` and ``smallest`` ``key`` for each fingerprint of ``marked``."""
+    distinct = write_once(marked.groupBy("fp").agg(F.min("key").alias("smallest")),
+                          "distinct-fingerprints")
+    groups = connected_components(near_links(distinct.select("fp"), radius))
+    return (distinct.join(groups.select(F.col("node").alias("fp"), "component"), "fp", "left")
+            .withColumn("component", F.coalesce("component", "fp")))
+
+
 def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                           words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``key``, ``fingerprint`` (signed) and ``component_id`` of every document.
@@ -224,12 +234,27 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     marked = write_once(docs.select(F.col(key).alias("key"),
                                     fingerprint_column(F.col(text), words).alias("fp")),
                         "fingerprints")
-    distinct = write_once(marked.groupBy("fp").agg(F.min("key").alias("smallest")),
-                          "distinct-fingerprints")
-    groups = connected_components(near_links(distinct.select("fp"), radius))
-    rooted = (distinct.join(groups.select(F.col("node").alias("fp"), "component"), "fp", "left")
-              .withColumn("component", F.coalesce("component", "fp")))
+    rooted = _components(marked, radius)
     smallest = (rooted.groupBy("component").agg(F.min("smallest").alias("component_id")))
     named = rooted.join(smallest, "component").select("fp", "component_id")
     return (marked.join(named, "fp")
             .select(F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component_id"))
+
+
+def one_of_each_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
+                      words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """One row of each group of near copies: the one with the smallest key.
+
+    Groups are those of :func:`near_duplicate_groups`, told apart by their texts
+    alone, so rows with different texts both stay if they share a key.  Rows
+    without a key come last in their group.
+    """
+    # Nulls leave a hash as it is, so where they are is hashed as well.
+    row = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), row.alias("row"))
+    marked = docs.select(order.alias("key"), fingerprint_column(F.col(text), words).alias("fp"))
+    first = (_components(marked, radius).groupBy("component").agg(F.min("smallest").alias("first"))
+             .select(F.col("first.row").alias("row")))
+    name = free_name(docs, "row")
+    return (docs.withColumn(name, row).join(first.withColumnRenamed("row", name), name, "left_semi")
+            .select(*docs.columns).dropDuplicates())

@@ -112,6 +112,14 @@ def test_one_document_of_each_group_stays(spark, small_dir):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 5, 10, 15]
 
 
+def test_distinct_texts_stay_whatever_their_ids(spark, small_dir):
+    # Two texts under one id, a copy of the second under another, and copies without an id.
+    rows = [(1, prose(1)), (1, prose(2)), (2, prose(2)), (None, prose(1)), (None, prose(3)), (None, prose(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = jobs.drop_near_duplicates(spark, docs, small_dir).collect()
+    assert {tuple(r) for r in kept} == {(1, prose(1)), (1, prose(2)), (None, prose(3))} and len(kept) == 3
+
+
 def test_encoded_documents_decode_to_their_text(spark, odd, small_dir):
     coded = jobs.encode_documents(spark, odd, small_dir).collect()
     assert (sorted(r.decoded_sha256 for r in coded)
