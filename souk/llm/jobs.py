@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import (entropy_mix, fertility, histogram_sort, hnsw, language_id, license_scan,
+from souk.llm import (entropy_mix, fertility, histogram_sort, hnsw, language_id, license_scan, packing,
                       rank_queue_bpe, simhash, toxicity)
 from souk.llm.common import in_held_out_fold, read_corpus
 from souk.llm.token_store import TokenStore
@@ -120,6 +120,14 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hnsw.nearest(hnsw.build_index(vectors), vectors.where("vec_id % 50 = 0"), NEAREST)
 
 
+def packed_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 ids."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    pieces = packing.pack_documents(docs, vocabulary(STORE_VOCABULARY, tokenizer_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
 # ---------------------------------------------------------------- pipeline stages
 #
 # Each takes (spark, docs, tables_dir) and returns documents with their own columns.

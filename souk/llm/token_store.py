@@ -2,16 +2,15 @@
 
 The store is a folder.  Each shard has a payload file, nothing but ids as
 little-endian unsigned numbers of 16 bits, or 32 for a large vocabulary, and an
-index file: a minimal perfect hash from document keys to places in the payload.  Shards hold consecutive
-ranges of keys in ascending order.  A manifest, written last, names the files
-that count, so what a lost or repeated task left behind is never read.
+index file: a minimal perfect hash from document keys to places in the payload.
+Shards hold consecutive ranges of keys in ascending order.  A manifest, written
+last, names the files that count, so what a lost or repeated task left behind is
+never read.
 """
 
 from __future__ import annotations
 
-import functools
 import io
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -23,62 +22,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.chunks import blank_chunks
 from souk.llm.perfect_hash import PerfectHash
+from souk.llm.text_encoder import load_encoder
 from souk.session import new_work_dir
 
-DOCUMENTS_PER_SHARD = 16_384
+# Text in one shard; a small table has smaller ones, to keep all cores busy.
+BYTES_PER_SHARD = 64 << 20
 END_ID = 0
 _LOWEST = -(1 << 63)
-_CACHED_CHUNKS = 700_000
-_TOGETHER = 2_000_000
-
-
-class TextEncoder:
-    """A tokenizers vocabulary that remembers the ids of blank-separated chunks."""
-
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as numbers of ``width`` bytes."""
-        if len(self.known) > _CACHED_CHUNKS:
-            self.known.clear()
-        cut = [blank_chunks(t) for t in texts]
-        unknown = list(set().union(*cut).difference(self.known))
-        if unknown:
-            found = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            lengths = [len(e) for e in found]
-            ids = np.fromiter((i for e in found for i in e.ids), f"<u{self.width}",
-                              sum(lengths)).tobytes()
-            ends = (self.width * np.cumsum(lengths)).tolist()
-            self.known.update(zip(unknown, (ids[a:b] for a, b in zip([0, *ends], ends))))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
-
-
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> TextEncoder:
-    return TextEncoder(tokenizer_file)
-
-
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text) > _TOGETHER:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
-
-
 MANIFEST = "first_key long, last_key long, documents long, tokens long, name string"
 
 
@@ -92,7 +43,7 @@ class TokenStore:
 
     @classmethod
     def write(cls, docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: str = "text",
-              documents_per_shard: int = DOCUMENTS_PER_SHARD, folder: str | None = None) -> TokenStore:
+              bytes_per_shard: int = BYTES_PER_SHARD, folder: str | None = None) -> TokenStore:
         """Encode every whole text and write it in ascending order of ``key``.
 
         ``key`` is a whole number; a null key counts as the lowest one.  A null
@@ -103,7 +54,7 @@ class TokenStore:
         folder = folder or new_work_dir(spark, "token-store")
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, store = _encoder(tokenizer_file), _open_folder(folder)
+            encoder, store = load_encoder(tokenizer_file), _open_folder(folder)
             width = encoder.width
             name = uuid.uuid4().hex
             keys, lengths = [], []
@@ -114,10 +65,10 @@ class TokenStore:
                 if out is None:
                     out = store.open_output_stream(f"{name}.ids")
                 keys.append(batch.column("key").to_numpy())
-                for group in _groups([t or "" for t in batch.column("text").to_pylist()]):
-                    for ids in encoder.encode(group):
-                        out.write(ids + END_ID.to_bytes(width, "little"))
-                        lengths.append(len(ids) // width + 1)
+                for text in batch.column("text"):
+                    ids = encoder.encode(text.as_py())
+                    out.write(ids + END_ID.to_bytes(width, "little"))
+                    lengths.append(len(ids) // width + 1)
             if out is None:
                 return
             out.close()
@@ -140,7 +91,9 @@ class TokenStore:
 
         keyed = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_LOWEST)).alias("key"),
                             F.col(text).alias("text"))
-        parts = max(1, -(-docs.count() // documents_per_shard))
+        size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+        cores = spark.sparkContext.defaultParallelism
+        parts = max(1, -(-size // bytes_per_shard), min(2 * cores, size >> 20))
         manifest = f"{folder}/manifest"
         (keyed.repartitionByRange(parts, "key").sortWithinPartitions("key")
          .mapInArrow(write_shard, MANIFEST).write.parquet(manifest))

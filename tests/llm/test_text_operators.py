@@ -57,7 +57,7 @@ def test_token_store_reads_back_what_the_library_encodes(spark, odd, empty, voca
     path = os.path.join(vocabularies, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     library.encode_special_tokens = True
-    store = TokenStore.write(odd, path, documents_per_shard=4)
+    store = TokenStore.write(odd, path, bytes_per_shard=50_000)
     assert len(store.shards) > 1
     got = store.read(odd.select("doc_id")).collect()
     rows = sorted(((-(1 << 63) if r[0] is None else r[0]), r[1] or "") for r in odd_rows())
