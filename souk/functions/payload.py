@@ -9,7 +9,7 @@ plain ``from_json`` into a typed struct cannot tell apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON types of numbers as reported by schema_of_variant.
@@ -33,6 +33,19 @@ def parse(payload: Column) -> Column:
                   F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def with_values(rows: DataFrame, body: Column, values: dict[str, Column]) -> DataFrame:
+    """``rows`` with ``values``, expressions over column ``_doc``, read from each body.
+
+    A filter on a plain computed column is moved below the projection that
+    computes it, and takes a copy of the parsing along for each value it names.
+    Filters don't pass a generator, so the values come out of one, and each
+    body is parsed once whatever is asked of them later.
+    """
+    kept = [c for c in rows.columns if c not in values]
+    fields = F.struct(*[value.alias(name) for name, value in values.items()])
+    return rows.withColumn("_doc", parse(body)).select(*kept, F.inline(F.array(fields)))
+
+
 def is_object(doc: Column) -> Column:
     """True when the parsed body is a JSON object."""
     return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))

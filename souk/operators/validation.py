@@ -7,7 +7,7 @@ fails on bad input; callers turn the boolean into a status.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import payload as J
@@ -16,22 +16,15 @@ REGISTRATION_ROLES = ("admin", "seller", "customer")
 MAX_ACCOUNT_TEXT = 255
 
 
-def _doc() -> Column:
-    return J.parse(F.col("payload"))
-
-
 def with_purchase_fields(requests: DataFrame) -> DataFrame:
     """Add ``payload_ok`` and ``product_id`` to purchase requests.
 
     A body is valid when it is a JSON object whose ``product_id`` is a JSON
     string, of any form (empty, padded, any case).  Other keys are ignored.
     """
-    doc = _doc()
-    return (requests
-            .withColumn("_doc", doc)
-            .withColumn("product_id", J.string_value(F.col("_doc"), "product_id"))
-            .withColumn("payload_ok", F.col("product_id").isNotNull())
-            .drop("_doc"))
+    read = J.with_values(requests, F.col("payload"),
+                         {"product_id": J.string_value(F.col("_doc"), "product_id")})
+    return read.withColumn("payload_ok", F.col("product_id").isNotNull())
 
 
 def with_listing_fields(requests: DataFrame, narrow_price: bool = False) -> DataFrame:
@@ -48,15 +41,14 @@ def with_listing_fields(requests: DataFrame, narrow_price: bool = False) -> Data
     price = J.decimal_value(d, "price")
     if narrow_price:
         price = price.cast("float").cast("double")
-    out = (requests
-           .withColumn("_doc", _doc())
-           .withColumn("product_name", J.string_value(d, "product_name"))
-           .withColumn("product_description", J.string_value(d, "product_description"))
-           .withColumn("category", J.string_value(d, "category"))
-           .withColumn("price", price))
+    out = J.with_values(requests, F.col("payload"), {
+        "product_name": J.string_value(d, "product_name"),
+        "product_description": J.string_value(d, "product_description"),
+        "category": J.string_value(d, "category"),
+        "price": price})
     ok = (F.col("product_name").isNotNull() & F.col("product_description").isNotNull()
           & F.col("category").isNotNull() & F.col("price").isNotNull())
-    return out.withColumn("payload_ok", ok).drop("_doc")
+    return out.withColumn("payload_ok", ok)
 
 
 def with_coerced_listing_fields(requests: DataFrame, narrow_price: bool = False) -> DataFrame:
@@ -75,11 +67,8 @@ def with_coerced_listing_fields(requests: DataFrame, narrow_price: bool = False)
     description = (F.when(~J.is_object(d), F.lit(None).cast("string"))
                    .when(~J.has_key(d, "product_description"), F.lit(""))
                    .otherwise(J.string_value(d, "product_description")))
-    return (requests
-            .withColumn("_doc", _doc())
-            .withColumn("price", F.when(J.is_object(d), price))
-            .withColumn("product_description", description)
-            .drop("_doc"))
+    return J.with_values(requests, F.col("payload"), {
+        "price": F.when(J.is_object(d), price), "product_description": description})
 
 
 def with_account_fields(requests: DataFrame, with_role: bool = True) -> DataFrame:
@@ -90,15 +79,12 @@ def with_account_fields(requests: DataFrame, with_role: bool = True) -> DataFram
     counts.  The string fields are kept whenever they are JSON strings.
     """
     d = F.col("_doc")
-    out = (requests
-           .withColumn("_doc", _doc())
-           .withColumn("user_login", J.string_value(d, "user_login"))
-           .withColumn("user_password", J.string_value(d, "user_password")))
+    names = ("user_login", "user_password", "user_role")[:3 if with_role else 2]
+    out = J.with_values(requests, F.col("payload"), {n: J.string_value(d, n) for n in names})
     ok = F.col("user_login").isNotNull() & F.col("user_password").isNotNull()
     if with_role:
-        out = out.withColumn("user_role", J.string_value(d, "user_role"))
         ok = ok & F.coalesce(F.col("user_role").isin(*REGISTRATION_ROLES), F.lit(False))
-    return out.withColumn("payload_ok", ok).drop("_doc")
+    return out.withColumn("payload_ok", ok)
 
 
 def with_account_constraints(requests: DataFrame) -> DataFrame:
@@ -117,11 +103,8 @@ def with_account_constraints(requests: DataFrame) -> DataFrame:
                | J.is_null_or_missing(d, "user_role"))
     too_long = (F.coalesce(F.char_length(login) > MAX_ACCOUNT_TEXT, F.lit(False))
                 | F.coalesce(F.char_length(role) > MAX_ACCOUNT_TEXT, F.lit(False)))
-    return (requests
-            .withColumn("_doc", _doc())
-            .withColumn("is_object", J.is_object(d))
-            .withColumn("constraint_status",
-                        F.when(missing, "value_missing").when(too_long, "value_too_long")
-                        .otherwise("ok"))
-            .withColumn("login_length", F.char_length(login).cast("int"))
-            .drop("_doc"))
+    return J.with_values(requests, F.col("payload"), {
+        "is_object": J.is_object(d),
+        "constraint_status": (F.when(missing, "value_missing").when(too_long, "value_too_long")
+                              .otherwise("ok")),
+        "login_length": F.char_length(login).cast("int")})

@@ -22,14 +22,14 @@ def consume_purchases(messages: DataFrame) -> DataFrame:
     the copies of a sale the one with the lowest offset counts.
     """
     doc = F.col("_doc")
-    read = messages.withColumn("_doc", J.parse(F.try_validate_utf8(F.col("value").cast("string"))))
-    fields = {"sell_id": tokens.canonical(J.string_value(doc, "sell_id")),
+    fields = {"sell_id": J.string_value(doc, "sell_id"),
               "customer_id": J.integer_value(doc, "customer_id"),
               "product_id": J.string_value(doc, "product_id"),
               "price": J.number_value(doc, "price"),
               "seller_id": J.integer_value(doc, "seller_id")}
-    valid = (read.select("message_offset", "published_at", *[v.alias(k) for k, v in fields.items()])
-             .dropna(subset=list(fields)))
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    valid = (J.with_values(messages, text, fields).drop("value")
+             .withColumn("sell_id", tokens.canonical(F.col("sell_id"))).dropna(subset=list(fields)))
     first = F.min(F.struct("message_offset", *SALE_COLUMNS[1:])).alias("_first")
     return (valid.groupBy("sell_id").agg(first)
             .select("sell_id", *[F.col(f"_first.{c}").alias(c) for c in SALE_COLUMNS[1:]]))

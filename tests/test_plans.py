@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from souk.plans import accounts as AP
 from souk.plans import listings as LP
 from souk.plans import purchases as PP
+from souk.plans.sales import consume_purchases
 from souk.sources.tables import TableFolder
 from tests.conftest import rows_of, tables_dir
 
@@ -39,6 +40,23 @@ def test_no_python_udf_cartesian_or_global_window(tables):
         assert "SinglePartition" not in text, name
 
 
+def test_bodies_are_parsed_once_and_never_in_a_filter(tables):
+    t = tables
+    wanted = {
+        "sales": consume_purchases(t.purchase_messages),
+        "unique logins": AP.unique_logins(t.registration_requests, t.users),
+        "role filter": AP.role_filter(t.registration_requests),
+        "prices": PP.price_lookup(t.purchase_requests, t.products),
+        "unknown products": PP.unknown_products(t.purchase_requests, t.products),
+    }
+    for name, df in wanted.items():
+        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        parsing = [line for line in lines if "parse_json" in line.lower() or "parsejson" in line.lower()]
+        assert parsing and not any(line.lstrip(" :+-").startswith("Filter") for line in parsing), name
+        # The sign-ups are read twice: once for the first claims, once for the answers.
+        assert len(parsing) <= (2 if name == "unique logins" else 1), (name, parsing)
+
+
 def test_request_scan_reads_only_needed_columns(spark, tables):
     df = PP.process_purchases(tables.purchase_requests, tables.sessions, tables.users,
                               tables.products)
