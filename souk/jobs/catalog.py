@@ -71,9 +71,10 @@ def catalog_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog after its many small files were merged into few."""
     products = TableFolder(spark, tables_dir).products
     table, location = _table_name(), new_work_dir(spark, "catalog")
-    # Every task leaves a file in each category it meets, as separate appends do.
-    (products.repartition(16).write.partitionBy("category")
-     .option("path", f"{location}/scattered").saveAsTable(table))
+    # Several appends leave files of their own in each category.
+    store.create_or_replace(products.limit(0), table, location)
+    for part in products.randomSplit([1.0] * 4, seed=1):
+        store.append(part, table)
     store.compact(spark, table, location)
     return store.scan(spark, table)
 

@@ -13,14 +13,13 @@ from souk.sources import catalog as store
 
 def init_catalog(rows: DataFrame, table: str, location: str, at: dt.datetime,
                  fmt: str = "parquet") -> DataFrame:
-    """Drop ``table`` and recreate it from the six product fields of ``rows``.
+    """Replace ``table`` by the six product fields of ``rows``.
 
     Every row gets ``created_at = updated_at = at``.  Rows added to an
     earlier table of that name are lost; call it only to start afresh.
     Returns the new table as read back.
     """
     spark = rows.sparkSession
-    store.drop_table(spark, table)
     store.create_or_replace(P.stamp_audit_times(rows, at), table, location, fmt)
     return store.scan(spark, table)
 

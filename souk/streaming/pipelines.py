@@ -9,6 +9,7 @@ passed as callables so each micro-batch reads them afresh.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +94,8 @@ def start_listing_stream(spark: SparkSession, source: str, sessions: Table, user
     """Listing outcomes as listing requests arrive; accepted ones join the catalog.
 
     Outcomes are written first and the catalog rows derived from them.  A
-    replayed batch appends only the product ids the catalog does not hold
-    yet, so nothing is added twice (product ids derive from request ids).
+    replayed batch replaces what its first try appended, so nothing is added
+    twice and the catalog need not be searched for it.
     """
     stream = request_stream(spark, source, "product_requests", PRODUCT_REQUESTS,
                             max_files_per_trigger)
@@ -117,18 +118,12 @@ def listing_batch_handler(spark: SparkSession, sessions: Table, users: Table,
         if not catalog_store.table_exists(spark, catalog_table):
             raise catalog_store.CatalogMissingError(catalog_table)
         result = listing_plan.add_products(batch, sessions(), users(), at_request_time)
-        replay = not outcomes.write(result, batch_id)
+        outcomes.write(result, batch_id)
         written = outcomes.read_batch(batch_id)
         rows = listing_plan.catalog_rows_of(written, at or run_instant())
-        if replay:
-            # The outcomes were committed by an earlier attempt of this batch,
-            # which may have appended some rows already: add only the missing
-            # ones.  A first attempt cannot have appended anything, as the
-            # append comes after the outcome commit, so it skips this scan.
-            spark.catalog.refreshTable(catalog_table)
-            present = spark.table(catalog_table).select("product_id")
-            rows = rows.join(present, "product_id", "left_anti")
-        catalog_store.append(rows, catalog_table)
+        # The folder of the outcomes tells this stream's batches from another's.
+        stream = hashlib.md5(outcomes.path.encode()).hexdigest()
+        catalog_store.append(rows, catalog_table, batch=f"{stream}-{batch_id}")
 
     return per_batch
 
