@@ -20,6 +20,23 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification,"
+                " are permitted provided that the following conditions are met")
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and"
+    " the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,"
+    " this list of conditions and the following disclaimer in the documentation and/or other materials"
+    " provided with the distribution.")
+# What people call the licences when they say that something is under them.
+_COMMON_NAMES: tuple[tuple[str, str], ...] = (
+    ("MIT", "MIT License"), ("ISC", "ISC License"),
+    ("Apache-2.0", "Apache 2.0 License"), ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache-2.0 License"), ("Apache-2.0", "Apache License, Version 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", "2-Clause BSD License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-3-Clause", "3-Clause BSD License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"), ("GPL-3.0", "GNU General Public License v3.0"),
+    ("GPL-2.0", "GNU General Public License v2.0"), ("GPL-3.0", "GPLv3 License"), ("GPL-2.0", "GPLv2 License"),
+)
 # Notices by licence, as their publishers word them; any of several may appear.
 NOTICES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -36,8 +53,16 @@ NOTICES: tuple[tuple[str, str], ...] = (
                 " Foundation, either version 3 of the License, or (at your option) any later version"),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software"
                 " Foundation; either version 2 of the License, or (at your option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification,"
-                     " are permitted provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+            " without fee is hereby granted, provided that the above copyright notice and this"
+            " permission notice appear in all copies"),
+    # The conditions tell the two apart; the opening alone could be of either.
+    ("BSD", _BSD_OPENING),
+    ("BSD-2-Clause", f"{_BSD_OPENING}: {_BSD_CONDITIONS} This software is provided by the copyright"
+                     " holders and contributors \"as is\" and any express or implied warranties"),
+    ("BSD-3-Clause", f"{_BSD_OPENING}: {_BSD_CONDITIONS} Neither the name of the copyright holder nor the"
+                     " names of its contributors may be used to endorse or promote products derived"
+                     " from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
@@ -65,6 +90,12 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("LGPL-2.0", "under the terms of the GNU Library General Public License as published by the Free"
                  " Software Foundation; either version 2 of the License, or (at your option) any"
                  " later version"),
+    *((name, f"under the {called}") for name, called in _COMMON_NAMES),
+    *((name, f"SPDX-License-Identifier: {name}{ending}")
+      for name in ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC-BY-4.0",
+                   "CC-BY-SA-4.0", "CC-BY-NC-4.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.0",
+                   "LGPL-2.1", "LGPL-3.0")
+      for ending in (("", "-only", "-or-later") if "GPL" in name else ("",))),
 )
 # Every notice has a word with one of these; they show where it would lie in a text.
 _HINTS = ("licen", "permission", "redistribution")
@@ -96,6 +127,7 @@ class NoticeBook:
             dict_data=zstandard.ZstdCompressionDict(" ".join(words).encode(),
                                                     dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for _, words in self.notices]
+        self.distinct = [set(words) for _, words in self.notices]
         # For each hint the notices that have it, and the number of words before it.
         self.places = [[(i, k) for i, (_, words) in enumerate(self.notices)
                         for k, word in enumerate(words) if hint in word] for hint in _HINTS]
@@ -139,27 +171,31 @@ class NoticeBook:
         lowered = text.lower()
         if not any(h in lowered for h in _HINTS):
             return []
-        starts, ends = array("q"), array("q")
+        starts, every = array("q"), []
         for word in _WORD.finditer(text):
             starts.append(word.start())
-            ends.append(word.end())
+            every.append(word[0].lower())
         confirmed = set()
         for hint in _HINT.finditer(text):
             at = bisect_right(starts, hint.start()) - 1
             for i, before in self.places[hint.lastindex - 1]:
-                length = len(self.notices[i][1])
+                wanted = self.notices[i][1]
+                length = len(wanted)
                 allowed = length // WORDS_PER_DIFFERENCE
                 low, high = max(0, at - before - allowed), at - before + length + allowed
-                words = [text[a:b].lower() for a, b in zip(starts[low:high], ends[low:high])]
+                words = every[low:high]
+                # Each word of the notice that is missing here is a difference at least.
+                if words != wanted and (not allowed or len(self.distinct[i].difference(words)) > allowed):
+                    continue
                 saving = self.saving(i, words)
                 if saving < LEAST_SAVING:
                     continue
                 count, wording, first, last = self.differences(i, words)
                 if count <= allowed:
-                    confirmed.add((count, -saving, i, low + first, low + last, wording))
-        # Each stretch of words counts for the notice that it matches best.
+                    confirmed.add((count - length, -saving, i, low + first, low + last, count, wording))
+        # Each stretch of words counts for the notice that it has most words of.
         found, taken = [], bytearray(len(starts))
-        for count, saving, i, first, last, wording in sorted(confirmed):
+        for _, saving, i, first, last, count, wording in sorted(confirmed):
             if not any(taken[first:last]):
                 taken[first:last] = b"\1" * (last - first)
                 found.append((self.notices[i][0], starts[first], -saving, count, wording))
