@@ -182,6 +182,9 @@ class NoticeBook:
                 wanted = self.notices[i][1]
                 length = len(wanted)
                 allowed = length // WORDS_PER_DIFFERENCE
+                # A short notice must be there word for word.
+                if not allowed and (at < before or every[at - before] != wanted[0]):
+                    continue
                 low, high = max(0, at - before - allowed), at - before + length + allowed
                 words = every[low:high]
                 # Each word of the notice that is missing here is a difference at least.
