@@ -81,16 +81,20 @@ def _scaled(ratios: np.ndarray) -> np.ndarray:
     return ratios / max(1.0, float(np.sqrt(ratios @ ratios)))
 
 
-def fit_logistic(rows: list[tuple[np.ndarray, np.ndarray, int]], width: int, *,
+def fit_logistic(features: list[np.ndarray], labels: list[int], ratios: np.ndarray, *,
                  rate: float = 0.5, decay: float = 1e-5,
                  passes: int = 6) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse rows by adaptive gradient steps."""
-    weights, seen = np.zeros(width), np.full(width, 1e-8)
+    """Logistic regression by adaptive gradient steps.
+
+    A text is the positions of its features among ``ratios``, which scale them.
+    """
+    weights, seen = np.zeros(len(ratios)), np.full(len(ratios), 1e-8)
     bias, bias_seen = 0.0, 1e-8
     order = np.random.default_rng(7)
     for _ in range(passes):
-        for i in order.permutation(len(rows)):
-            at, values, label = rows[i]
+        for i in order.permutation(len(features)):
+            at, label = features[i], labels[i]
+            values = _scaled(ratios[at])
             error = 1.0 / (1.0 + np.exp(-(weights[at] @ values + bias))) - label
             step = error * values + decay * weights[at]
             seen[at] += step * step
@@ -100,6 +104,11 @@ def fit_logistic(rows: list[tuple[np.ndarray, np.ndarray, int]], width: int, *,
     return weights, float(bias)
 
 
+def _buffers(column: pa.Array) -> Iterator[memoryview]:
+    """The values of a binary column, without a copy."""
+    return (memoryview(value.as_buffer()) for value in column)
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id",
                          training_texts: int = TRAINING_TEXTS,
                          significance: float = SIGNIFICANCE) -> ToxicityModel:
@@ -126,29 +135,29 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, *, key: str = "doc_
                        "toxicity-training")
     by_label = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = by_label.get(1, 0), by_label.get(0, 0)
-    telling = sorted((r.bucket, r.ratio) for r in
-                     _log_count_ratios(texts.select("text", "toxic"), toxic, clean, significance)
-                     .collect())
-    buckets = np.array([b for b, _ in telling], dtype=np.int64)
-    ratios = np.array([r for _, r in telling])
+    telling = (_log_count_ratios(texts.select("text", "toxic"), toxic, clean, significance)
+               .toArrow().sort_by("bucket"))
+    buckets, ratios = telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
     model = ToxicityModel(buckets, ratios, np.zeros(len(buckets)), 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model.telling)
+    positions = docs.sparkSession.sparkContext.broadcast(buckets)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_telling_features(t.as_py(), shared.value).astype("<i4").tobytes()
-                     for t in batch.column("text")]
+            found = [np.searchsorted(positions.value, _telling_features(t.as_py(), shared.value))
+                     .astype("<i4").tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), batch.column("toxic"), pa.array(found, pa.binary())],
-                names=["key", "toxic", "buckets"])
+                names=["key", "toxic", "features"])
 
+    # The driver holds each feature once, as four bytes of an Arrow table.
     key_type = docs.schema[key].dataType.simpleString()
-    vectors = texts.mapInArrow(features, f"key {key_type}, toxic int, buckets binary").collect()
-    rows = []
-    for row in sorted(vectors, key=lambda r: (r.key, r.buckets)):
-        at = np.searchsorted(buckets, np.frombuffer(row.buckets, "<i4"))
-        rows.append((at, _scaled(ratios[at]), row.toxic))
-    model.weights, model.bias = fit_logistic(rows, len(buckets))
+    vectors = texts.mapInArrow(features, f"key {key_type}, toxic int, features binary").toArrow()
+    order = vectors.select(["key"]).append_column("row", pa.array(range(len(vectors)))).sort_by("key")["row"]
+    held = [np.frombuffer(b, "<i4") for c in vectors["features"].chunks for b in _buffers(c)]
+    toxic_of = vectors["toxic"].to_pylist()
+    model.weights, model.bias = fit_logistic([held[i] for i in order.to_pylist()],
+                                             [toxic_of[i] for i in order.to_pylist()], ratios)
     # The odds among the picked texts are not those among all labelled ones.
     share = {label: min(1.0, bound[label] / max(1, count[label])) for label in count}
     model.bias -= float(np.log(share[1] / share[0]))
