@@ -8,7 +8,6 @@ texts do; their ids are remembered.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
@@ -17,9 +16,10 @@ from collections.abc import Callable
 import regex
 
 from souk.llm.chunks import blank_chunks
+from souk.llm.held import one_at_a_time
 from souk.llm.rank_queue_bpe import SPLIT_PATTERN
 
-_REMEMBERED = 300_000
+_REMEMBERED = 450_000
 # A space amid other blanks belongs to the token before it; such texts are cut with more care.
 _SPACE_AMID_BLANKS = re.compile(r"\s (?:\s|\Z)").search
 # Byte-level vocabularies write a printable byte as itself and the n-th other one as 256 + n.
@@ -78,6 +78,6 @@ class TextEncoder:
         return self.chunks[first] + b"".join(map(self.after_space.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=1)
+@one_at_a_time
 def load_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
