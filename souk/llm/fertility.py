@@ -12,7 +12,6 @@ root of the number of words.
 
 from __future__ import annotations
 
-import functools
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from souk.jobs.common import write_once
 from souk.llm.common import ASCII_BLANKS, free_name
+from souk.llm.held import one_at_a_time
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -95,7 +95,7 @@ class WordTokens(dict):
         return self.tokens[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
 
 
-@functools.lru_cache(maxsize=1)
+@one_at_a_time
 def _word_tokens(model_file: str) -> WordTokens:
     return WordTokens(model_file)
 

@@ -9,6 +9,7 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,14 +133,25 @@ def packed_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: st
 #
 # Each takes (spark, docs, tables_dir) and returns documents with their own columns.
 
+def _beside_own_columns(docs: DataFrame, needed: tuple[str, ...],
+                        stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` makes of ``docs``, whose other columns can't clash with those it adds."""
+    names = [c if c in needed else f"own_{i}" for i, c in enumerate(docs.columns)]
+    return stage(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    judged = fertility.judge_documents(docs, vocabulary(QUALITY_VOCABULARY))
-    return judged.where("kept").select(*docs.columns)
+    """Documents that pass the quality rules; null, empty and short texts don't."""
+    model_file = vocabulary(QUALITY_VOCABULARY)
+    return _beside_own_columns(docs, ("text", "lang"),
+                               lambda d: fertility.judge_documents(d, model_file).where("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity is below the threshold; labels are those of the folder."""
+    """Documents whose toxicity is below the threshold; labels are those of the folder.
+
+    A null text is scored as an empty one.
+    """
     model = _toxicity_model(docs, read_corpus(spark, tables_dir, "labels"))
     return docs.where(toxicity.toxicity_column(spark, model, F.col("text")) < toxicity.THRESHOLD)
 
@@ -147,22 +159,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id.
 
-    Distinct texts stay even if they share an id or have none.
+    Distinct texts stay even if they share an id or have none.  All null and
+    empty texts are one group.
     """
     return simhash.one_of_each_group(docs)
 
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the source mix takes it."""
-    mixed = entropy_mix.mix_sources(docs)
-    each = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return mixed.withColumn("copies", each).select(*docs.columns)
+    """Each document as often as the source mix takes it; null and empty texts once."""
+    def repeated(d: DataFrame) -> DataFrame:
+        return entropy_mix.mix_sources(d).withColumn(
+            "copies", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+
+    return _beside_own_columns(docs, ("doc_id", "text", "source"), repeated)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each document, as little-endian 32-bit numbers.
 
-    ``decoded_sha256`` is the digest of the bytes that the ids decode to.
+    ``decoded_sha256`` is the digest of the bytes that the ids decode to.  A null
+    or empty text has no id.
     """
     coded = rank_queue_bpe.round_trip(F.col("text"), vocabulary(RANK_VOCABULARY))
     return (docs.select("doc_id", "lang", "source", coded.alias("coded"))

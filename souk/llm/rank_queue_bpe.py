@@ -10,10 +10,9 @@ Short pre-tokens share one queue, whose buckets numpy works off as a whole.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from souk.llm.chunks import blank_chunks
+from souk.llm.held import one_at_a_time
 
 # Splits a text into pre-tokens; merges never cross them.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -34,6 +34,19 @@ _TOGETHER = 4_000_000
 _LONGEST_TOGETHER = 128
 
 
+def text_groups(texts: Iterable[str], size: int) -> Iterator[list[str]]:
+    """The texts in lists of at most ``size`` characters, or one longer text alone."""
+    group, held = [], 0
+    for text in texts:
+        if group and held + len(text) > size:
+            yield group
+            group, held = [], 0
+        group.append(text)
+        held += len(text)
+    if group:
+        yield group
+
+
 class RankBitmap:
     """A set of ranks below ``size`` that gives its lowest in a few steps."""
 
@@ -83,7 +96,7 @@ class BytePairEncoding:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[bytes, bytes] = {}
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         # Every way to put a token together from two others.
         pairs = {(ranks[t[:k]] << 32) | ranks[t[k:]]: rank for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
@@ -144,7 +157,7 @@ class BytePairEncoding:
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of joining two tokens, -1 where no token results."""
-        keys = (left << 32) | right
+        keys = (left.astype(np.int64) << 32) | right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], -1)
 
@@ -157,11 +170,11 @@ class BytePairEncoding:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         token = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         count = len(token)
-        owner = np.append(np.repeat(np.arange(len(pieces)), lengths), -1)
-        after, before = np.arange(1, count + 2), np.arange(-1, count)
-        pair = np.full(count + 1, -1)
+        owner = np.append(np.repeat(np.arange(len(pieces), dtype=np.int32), lengths), np.int32(-1))
+        after, before = np.arange(1, count + 2, dtype=np.int32), np.arange(-1, count, dtype=np.int32)
+        pair = np.full(count + 1, -1, dtype=np.int32)
         alive = np.ones(count, dtype=bool)
-        token = np.append(token, 0)
+        token = np.append(token, np.int32(0))
         buckets: dict[int, list[np.ndarray]] = {}
         waiting = self.waiting
 
@@ -181,7 +194,7 @@ class BytePairEncoding:
                     buckets[rank] = [positions[a:b]]
                     waiting.add(rank)
 
-        push(np.arange(count))
+        push(np.arange(count, dtype=np.int32))
         while (rank := waiting.lowest()) >= 0:
             held = buckets.pop(rank)
             at = held[0] if len(held) == 1 else np.unique(np.concatenate(held))
@@ -224,15 +237,10 @@ class BytePairEncoding:
         for chunk, pieces in cut.items():
             self.chunks[chunk] = b"".join(map(known.__getitem__, pieces))
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        start = 0
-        while start < len(texts):
-            stop, size = start, 0
-            while stop < len(texts) and (stop == start or size + len(texts[stop]) <= _TOGETHER):
-                size += len(texts[stop])
-                stop += 1
-            cut = [blank_chunks(t) for t in texts[start:stop]]
+        for group in text_groups(texts, _TOGETHER):
+            cut = [blank_chunks(t) for t in group]
             if len(self.chunks) > _CACHED_CHUNKS:
                 self.chunks.clear()
             if len(self.pieces) > _CACHED_PIECES:
@@ -240,7 +248,6 @@ class BytePairEncoding:
             self._learn(set().union(*cut).difference(self.chunks))
             for chunks in cut:
                 yield b"".join(map(self.chunks.__getitem__, chunks))
-            start = stop
 
     def decode(self, ids: bytes) -> bytes:
         numbers = array("I")
@@ -248,7 +255,10 @@ class BytePairEncoding:
         return b"".join(map(self.bytes_of.__getitem__, numbers))
 
 
-@functools.lru_cache(maxsize=1)
+CODED = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
+
+
+@one_at_a_time
 def load_encoding(path: str) -> BytePairEncoding:
     return BytePairEncoding.from_file(path)
 
@@ -259,7 +269,7 @@ def token_ids(text: Column, rank_file: str) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(rank_file)
-        return pa.array(encoding.encode([t or "" for t in texts.to_pylist()]), pa.binary())
+        return pa.array(encoding.encode(t.as_py() or "" for t in texts), pa.binary())
 
     return encode(text)
 
@@ -272,10 +282,13 @@ def round_trip(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("struct<ids: binary, decoded: binary>")
     def encode_and_decode(texts: pa.Array) -> pa.Array:
-        encoding = load_encoding(rank_file)
-        ids = pa.array(encoding.encode([t or "" for t in texts.to_pylist()]), pa.binary())
-        decoded = pa.array((encoding.decode(i.as_py()) for i in ids), pa.binary())
-        return pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+        encoding, done = load_encoding(rank_file), []
+        # Group by group, so that one group at a time is held as Python objects.
+        for group in text_groups((t.as_py() or "" for t in texts), _TOGETHER):
+            ids = pa.array(encoding.encode(group), pa.binary())
+            decoded = pa.array((encoding.decode(i.as_py()) for i in ids), pa.binary())
+            done.append(pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"]))
+        return pa.concat_arrays(done) if done else pa.array([], CODED)
 
     return encode_and_decode(text)
 

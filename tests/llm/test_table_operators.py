@@ -105,6 +105,17 @@ def test_stages_bear_odd_and_empty_tables(spark, odd, empty, small_dir, stage):
         assert out.count() <= 2 * len(odd_rows())
 
 
+@pytest.mark.parametrize("name", ["size", "Size", "kept", "Kept", "copies", "fertility", "mix_dice"])
+def test_stages_keep_the_users_own_columns(spark, small_dir, name):
+    rows = [(i, prose(i), None, "a", f"own {i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {name} string")
+    for stage in (jobs.keep_good_quality, jobs.drop_near_duplicates, jobs.repeat_to_weights):
+        out = stage(spark, docs, small_dir)
+        found = out.collect()
+        assert out.columns == docs.columns and found
+        assert set(map(tuple, found)) <= set(rows)
+
+
 def test_one_document_of_each_group_stays(spark, small_dir):
     rows = [(i, prose(i // 5) + " x" * (i % 2), None, None, None, None, None) for i in range(20)]
     docs = spark.createDataFrame(rows + rows[:1], SCHEMA)

@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -158,6 +159,39 @@ def test_license_notices_are_found_inside_running_text(name, notice):
     assert [(f[0], f[1], f[3]) for f in found] == [(name, text.index(notice), 0)]
 
 
+# Made-up sentences and the openings of public licence texts.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted"
+       " provided that the following conditions are met:\n\n1. Redistributions of source code must retain"
+       " the above copyright notice, this list of conditions and the following disclaimer.\n\n2."
+       " Redistributions in binary form must reproduce the above copyright notice, this list of conditions"
+       " and the following disclaimer in the documentation and/or other materials provided with the"
+       " distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+       " AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES")
+THIRD = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse"
+         " or promote products derived from this software without specific prior written permission.\n\n")
+
+
+@pytest.mark.parametrize("text, name", [
+    ("This project is licensed under the MIT License", "MIT"), ("Licensed under the MIT license.", "MIT"),
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("This file is available under the Apache 2.0 license", "Apache-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+     " hereby granted, provided that the above copyright notice and this permission notice appear in all"
+     " copies.", "ISC"),
+    (BSD.format(""), "BSD-2-Clause"), (BSD.format(THIRD), "BSD-3-Clause"),
+    ("She drove under the license of her father.", None)])
+def test_usual_wordings_are_found(text, name):
+    found = license_scan.NoticeBook().scan(f"{prose(1)} {text}\n{prose(2)}")
+    assert [f[0] for f in found] == ([name] if name else [])
+
+
+def test_many_license_words_take_little_time():
+    began = time.process_time()
+    assert license_scan.NoticeBook().scan("license " * 20_000) == []
+    assert time.process_time() - began < 2
+    assert len(license_scan.NoticeBook().scan("Released under the MIT License. " * 1_000)) == 1_000
+
+
 def test_every_license_of_a_line_is_found():
     # A made-up document under two licences, which names one of them again.
     text = ("Licensed under the Apache License, Version 2.0 or released under the MIT License. "
@@ -224,8 +258,8 @@ def test_rare_toxic_labels_all_train(spark, monkeypatch):
     labels = docs.where("doc_id < 1200").selectExpr("doc_id", "int(doc_id % 30 = 0) AS toxic")
     fit, fitted = toxicity.fit_logistic, []
 
-    def remember(rows, width):
-        fitted.append((Counter(r[2] for r in rows), fit(rows, width)))
+    def remember(features, toxic, ratios):
+        fitted.append((Counter(toxic), fit(features, toxic, ratios)))
         return fitted[-1][1]
 
     monkeypatch.setattr(toxicity, "fit_logistic", remember)
