@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from souk.jobs.common import write_once
 from souk.llm.common import free_name
-from souk.llm.components import connected_components
+from souk.llm.components import connected_components, lookup_each
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -236,7 +236,7 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
                         "fingerprints")
     rooted = _components(marked, radius)
     smallest = (rooted.groupBy("component").agg(F.min("smallest").alias("component_id")))
-    named = rooted.join(smallest, "component").select("fp", "component_id")
+    named = lookup_each(rooted, smallest, "component").select("fp", "component_id")
     return (marked.join(named, "fp")
             .select(F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component_id"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.llm import (fertility, language_id, license_scan, rank_queue_bpe, simhash, toxicity)
 from souk.llm.chunks import blank_chunks
-from souk.llm.components import connected_components
+from souk.llm.components import connected_components, lookup_each
 from souk.llm.perfect_hash import PerfectHash
 from souk.llm.token_store import TokenStore
 from tests.llm.conftest import odd_rows, prose
@@ -132,6 +132,29 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(61)} | {1000 + i: 1000 for i in range(300)}
 
 
+def test_a_large_group_is_spread_over_several_tasks(spark):
+    """A third of all rows have one key; the join with its aggregate splits them."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {name: spark.conf.get(name) for name in changed}
+    links = spark.range(0, 300_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("a"), F.col("id").alias("b"))
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        spread = lookup_each(links, links.groupBy("a").agg(F.min("b").alias("m")), "a").select(
+            "a", "b", "m", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    hot = [r for r in spread if r.a == 7]
+    assert len(spread) == 300_000 and {r.m for r in hot} == {0}
+    assert len({r.task for r in hot}) > 3
+
+
 def test_license_notices_are_confirmed_by_wording(spark, odd, empty):
     # Made-up documents around public licence notices.
     cases = {"Licensed under the Apache License, Version 2.0.": "Apache-2.0",
