@@ -9,11 +9,9 @@ are exact cosines in double precision.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ SHARD_VECTORS = 16_384
 LINKS = 16           # neighbours kept on upper levels; twice as many on the lowest
 CANDIDATES = 64      # nearest earlier vectors considered when a vector is linked
 BEAM = 128           # vectors kept in view while searching
-QUERY_BLOCK = 512
+QUERY_BLOCK = 16_384  # queries for which a task loads a shard
 _BLOCK = 512
 
 
@@ -191,70 +189,58 @@ def build_index(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embed
 
 
 def nearest(index: DataFrame, queries: DataFrame, k: int, *, key: str = "vec_id",
-            vector: str = "embedding", beam: int = BEAM) -> DataFrame:
+            vector: str = "embedding", beam: int = BEAM, query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` nearest indexed vectors found for each query, by cosine.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal
-    scores go to the smaller id.  A query never finds its own id.  Queries
-    travel in blocks, one copy for each shard.  Unusable queries give no row.
+    scores go to the smaller id.  A query never finds its own id.  Every query
+    visits every shard of its length; a task loads one shard for about
+    ``query_block`` queries.  Unusable queries give no row.
     """
-    spark = index.sparkSession
     asked = (queries.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
              .where(F.col("id").isNotNull() & usable(F.col("vector")))
              .withColumn("dims", F.size("vector")))
-    shards = {}
-    for r in index.select("dims", "shard").collect():
-        shards.setdefault(r.dims, []).append(r.shard)
-    result = "query_id long, vec_id long, score double"
-    if not shards:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims = batch.column("dims").to_numpy()
-            ids = batch.column("id").to_numpy()
-            for size in np.unique(dims).tolist():
-                at = np.flatnonzero(dims == size)
-                own = np.array(batch.column("vector").take(pa.array(at)).to_pylist(), dtype=np.float64)
-                for a in range(0, len(at), QUERY_BLOCK):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([size], pa.int32()), pa.array([ids[at[a:a + QUERY_BLOCK]].tobytes()], pa.binary()),
-                         pa.array([own[a:a + QUERY_BLOCK].tobytes()], pa.binary())],
-                        names=["dims", "query_ids", "queries"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield _search_shard(row, k, beam)
-
-    targets = F.create_map(*[x for dims, own in shards.items()
-                             for x in (F.lit(dims), F.array(*map(F.lit, sorted(own))))])
-    blocks = (asked.mapInArrow(pack, "dims int, query_ids binary, queries binary")
-              .withColumn("shard", F.explode(targets[F.col("dims")])))
-    found = blocks.join(index, ["dims", "shard"]).mapInArrow(search, result)
+    shards = {r.dims: r.shards for r in
+              index.groupBy("dims").agg(F.collect_list("shard").alias("shards")).collect()}
+    blocks = {r.dims: -(-r.n // query_block) for r in
+              asked.groupBy("dims").agg(F.count("*").alias("n")).collect() if r.dims in shards}
+    if not blocks:
+        return index.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+    def of_dims(values: dict) -> Column:
+        return F.create_map(*[x for dims in blocks for x in (F.lit(dims), F.lit(values[dims]))])[F.col("dims")]
+
+    def search(_: tuple, asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or shard.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return _search_shard(shard.iloc[0], asked, k, beam)
+
+    group = ["dims", "shard", "block"]
+    travelling = (asked.withColumn("block", F.pmod(F.xxhash64("id"), of_dims(blocks)).cast("int"))
+                  .withColumn("shard", F.explode(of_dims(shards))))
+    loaded = index.withColumn("block", F.explode(F.sequence(F.lit(0), of_dims(blocks) - 1)))
+    found = (travelling.groupBy(*group).cogroup(loaded.groupBy(*group))
+             .applyInPandas(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _search_shard(row: dict, k: int, beam: int) -> pa.RecordBatch:
-    dims = row["dims"]
-    vectors = np.frombuffer(row["vectors"]).reshape(-1, dims)
+def _search_shard(shard: pd.Series, asked: pd.DataFrame, k: int, beam: int) -> pd.DataFrame:
+    """The ``k`` nearest vectors of one shard for each of the queries ``asked``."""
+    vectors = np.frombuffer(shard["vectors"]).reshape(-1, shard["dims"])
     points = _directions(vectors)
-    ids, first = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["first"], np.int64)
-    links = [np.frombuffer(x, np.int32).reshape(len(vectors), -1) for x in row["links"]]
-    graph = SmallWorldGraph(points.astype(np.float32), links, row["entry"])
-    asked = np.frombuffer(row["queries"]).reshape(-1, dims)
+    ids, first = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["first"], np.int64)
+    links = [np.frombuffer(x, np.int32).reshape(len(vectors), -1) for x in shard["links"]]
+    graph = SmallWorldGraph(points.astype(np.float32), links, shard["entry"])
     out = []
-    for query, direction in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), _directions(asked)):
+    for query, direction in zip(asked["id"].tolist(), _directions(np.stack(asked["vector"].to_numpy()))):
         nodes = np.array(graph.search(direction.astype(np.float32), beam))
         scores = np.clip(points[nodes] @ direction, -1.0, 1.0)
         found = []
         for node, score in zip(nodes.tolist(), scores.tolist()):
             # More than k+1 equal vectors can't all be among the nearest k.
-            found.extend((-score, i, query) for i in ids[first[node]:first[node + 1]][:k + 1].tolist()
+            found.extend((query, i, score) for i in ids[first[node]:first[node + 1]][:k + 1].tolist()
                          if i != query)
-        out.extend(heapq.nsmallest(k, found))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([x[2] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.int64()),
-         pa.array([-x[0] for x in out], pa.float64())], names=["query_id", "vec_id", "score"])
+        out.extend(heapq.nsmallest(k, found, key=lambda x: (-x[2], x[1])))
+    return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])

@@ -88,6 +88,9 @@ def test_vector_search_finds_the_nearest(spark, empty):
     assert [v for _, v, _ in sorted(found[100])] == [101, 102, 103, 104, 105]
     assert set(found) - set(range(3000)) == {5006, 5007} and [x[1] for x in found[5006]] == [5007]
     nothing = frame.limit(0)
+    # However the queries are dealt out, they find the same.
+    rows = lambda found: sorted(map(tuple, found.collect()))
+    assert rows(hnsw.nearest(index, asked, 5, query_block=7)) == rows(hnsw.nearest(index, asked, 5))
     assert hnsw.nearest(hnsw.build_index(nothing), asked, 5).count() == 0
     assert hnsw.nearest(index, nothing, 5).count() == 0
 
