@@ -213,9 +213,9 @@ def rejection_bands(stats: DataFrame) -> DataFrame:
     rows = (stats.where(~base_failed(F.col("stats")))
             .groupBy("writing_group", "text_hash").agg(F.first("stats").alias("stats"))
             .select("writing_group", F.col("stats.n_words").alias("n_words"), F.inline(figures)))
-    centres = medians(rows, F.col("value"), 3, "centre")
+    centres = write_once(medians(rows, F.col("value"), 3, "centre"), "band-centres")
     apart = F.abs(F.col("value") - F.col("centre")) * F.sqrt("n_words")
-    spreads = medians(rows.join(F.broadcast(centres), ["writing_group", "name"]), apart, 2, "spread")
+    spreads = medians(rows.join(centres, ["writing_group", "name"]), apart, 2, "spread")
     return (centres.join(spreads, ["writing_group", "name"]).groupBy("writing_group")
             .agg(F.map_from_entries(F.collect_list(F.struct("name", F.struct("centre", "spread"))))
                  .alias("bands")))
@@ -236,10 +236,10 @@ def judge_documents(docs: DataFrame, model_file: str, *, keep_text: bool = True)
                              stats: fertility_stats(docs["text"], model_file),
                              text_hash: F.xxhash64(docs["text"])})
     stored = write_once(rows if keep_text else rows.drop("text"), "fertility")
-    bands = rejection_bands(stored.select(F.col(group).alias("writing_group"),
-                                          F.col(stats).alias("stats"),
-                                          F.col(text_hash).alias("text_hash")))
-    judged = stored.join(F.broadcast(bands), stored[group] == bands["writing_group"], "left")
+    bands = write_once(rejection_bands(stored.select(F.col(group).alias("writing_group"),
+                                                     F.col(stats).alias("stats"),
+                                                     F.col(text_hash).alias("text_hash"))), "bands")
+    judged = stored.join(bands, stored[group] == bands["writing_group"], "left")
     inside = F.lit(True)
     for name, (times, least) in REACH.items():
         band = bands["bands"][name]
