@@ -26,8 +26,8 @@ from souk.llm.held import one_at_a_time
 # Splits a text into pre-tokens; merges never cross them.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-_CACHED_CHUNKS = 500_000
-_CACHED_PIECES = 700_000
+_CACHED_CHUNKS = 200_000
+_CACHED_PIECES = 300_000
 # Characters of text whose new pre-tokens are merged together, and the longest
 # pre-token, in bytes, that joins in; longer ones go through a queue alone.
 _TOGETHER = 4_000_000
