@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from souk.jobs.common import write_once
 from souk.llm.common import free_name
 from souk.llm.components import connected_components, lookup_each
+from souk.llm.held import let_go
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -61,6 +62,7 @@ def fingerprint_column(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
+        let_go()
         return pa.array([fingerprint(t.as_py(), words) for t in texts], pa.int64())
 
     return fingerprints(text)

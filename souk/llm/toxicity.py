@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.jobs.common import write_once
+from souk.llm.held import let_go
 from souk.llm.ngrams import hashed_ngrams
 
 LENGTHS = (4, 6)
@@ -51,6 +52,7 @@ def _telling_features(text: str, telling: np.ndarray) -> np.ndarray:
 
 
 def _presence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    let_go()
     counts = np.zeros((2, 1 << BITS), dtype=np.int64)
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic")):
@@ -180,6 +182,7 @@ def toxicity_column(spark, model: ToxicityModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        let_go()
         return pa.array([toxicity_of(shared.value, t.as_py()) for t in texts], pa.float64())
 
     return score(text)
