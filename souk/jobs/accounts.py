@@ -57,6 +57,12 @@ def login_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase_plan.status_counts(plan.open_sessions(t.login_attempts, t.users))
 
 
+def login_failure_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of failed logins on one name, and whether a successful one followed."""
+    t = TableFolder(spark, tables_dir)
+    return plan.failure_streaks(write_once(plan.check_logins(t.login_attempts, t.users), "logins"))
+
+
 def resolve_roles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The caller's role for every purchase request, or why it has none."""
     t = TableFolder(spark, tables_dir)

@@ -29,3 +29,15 @@ def products_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFr
     """The ten products that most buyers of each product also bought."""
     messages = TableFolder(spark, tables_dir).purchase_messages
     return plan.bought_together(plan.consume_purchases(messages))
+
+
+def buyer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many first-time buyers of each week bought again in later weeks."""
+    messages = TableFolder(spark, tables_dir).purchase_messages
+    return plan.buyer_retention(plan.consume_purchases(messages))
+
+
+def purchase_event_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published sales checked against the accounts and the catalog."""
+    t = TableFolder(spark, tables_dir)
+    return plan.audit_sales(plan.consume_purchases(t.purchase_messages), t.users, t.products)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import ids, tokens
@@ -126,6 +126,20 @@ def _users_by_login(users: DataFrame) -> DataFrame:
             .agg(F.min("user_id").alias("user_id")))
 
 
+def check_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
+    """Each login attempt with its login, the account of that name and its status."""
+    req = with_account_fields(
+        distinct_requests(attempts, "request_id", "payload", "password_ok", "received_at"),
+        with_role=False)
+    by_login = _users_by_login(users).withColumnRenamed("user_login", "_login")
+    joined = left_lookup(req, by_login, "user_login", "_login").drop("_login")
+    status = (F.when(~F.col("payload_ok"), "invalid_request")
+              .when(F.col("user_id").isNull() | ~F.coalesce(F.col("password_ok"), F.lit(False)),
+                    "invalid_credentials")
+              .otherwise("ok"))
+    return joined.select("request_id", "user_login", "user_id", "received_at", status.alias("status"))
+
+
 def open_sessions(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Login outcomes: ``invalid_request``, ``invalid_credentials``, else ``ok``.
 
@@ -137,18 +151,8 @@ def open_sessions(attempts: DataFrame, users: DataFrame) -> DataFrame:
     the new session rows from what was written.
     """
     spark = attempts.sparkSession
-    req = with_account_fields(
-        distinct_requests(attempts, "request_id", "payload", "password_ok", "received_at"),
-        with_role=False)
-    by_login = _users_by_login(users).withColumnRenamed("user_login", "_login")
-    joined = left_lookup(req, by_login, "user_login", "_login").drop("_login")
-    status = (F.when(~F.col("payload_ok"), "invalid_request")
-              .when(F.col("user_id").isNull() | ~F.coalesce(F.col("password_ok"), F.lit(False)),
-                    "invalid_credentials")
-              .otherwise("ok"))
-    out = joined.withColumn("status", status)
     ok = F.col("status") == "ok"
-    return out.select(
+    return check_logins(attempts, users).select(
         "request_id", "status",
         F.when(ok, F.col("user_id")).alias("user_id"),
         F.when(ok, ids.random_uuid()).alias("session_token"),
@@ -243,3 +247,39 @@ def unique_logins(requests: DataFrame, users: DataFrame) -> DataFrame:
     return marked.select("request_id", "user_login",
                          F.when(F.col("login_taken"), "duplicate_login").otherwise("ok")
                          .alias("status"))
+
+
+def failure_streaks(logins: DataFrame) -> DataFrame:
+    """Unbroken runs of failed logins on one login name, from :func:`check_logins` rows.
+
+    A streak is known by how many accepted logins on its name came before it.
+    Those are counted within blocks of request ids, then over the blocks, so
+    a name under attack is never sorted in one task: a block holds at most
+    ``2**20`` requests, and a name has one row a block after that.  Store
+    ``logins`` first, as they are read twice.
+    """
+    block = F.shiftright("request_id", 20).alias("block")
+    ok, failed = F.col("status") == "ok", F.col("status") == "invalid_credentials"
+    tried = logins.where(ok | failed).select("*", block)
+    # Accepted logins in earlier blocks, and on the name altogether.
+    by_name = Window.partitionBy("user_login")
+    earlier = by_name.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (tried.groupBy("user_login", "block").agg(F.count_if(ok).alias("oks"))
+              .select("user_login", "block",
+                      F.coalesce(F.sum("oks").over(earlier), F.lit(0)).alias("oks_earlier"),
+                      F.sum("oks").over(by_name).alias("oks_in_all")))
+    in_block = Window.partitionBy("user_login", "block").orderBy("request_id")
+    attempt = F.struct("request_id", "received_at")
+    pieces = (tried.withColumn("oks_before", F.count_if(ok).over(in_block)).where(failed)
+              .groupBy("user_login", "block", "oks_before")
+              .agg(F.max("user_id").alias("user_id"), F.count("*").alias("failures"),
+                   F.min(attempt).alias("first"), F.max(attempt).alias("last")))
+    return (pieces.join(blocks, ["user_login", "block"])
+            .groupBy("user_login", (F.col("oks_earlier") + F.col("oks_before")).alias("oks_before"))
+            .agg(F.max("user_id").alias("user_id"), F.sum("failures").alias("failures"),
+                 F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.max("oks_in_all").alias("oks_in_all"))
+            .select(F.col("first.request_id").alias("first_request_id"), "user_login", "user_id",
+                    "failures", F.col("first.received_at").alias("first_at"),
+                    F.col("last.received_at").alias("last_at"),
+                    (F.col("oks_in_all") > F.col("oks_before")).alias("then_ok")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from souk.functions import payload as J
 from souk.functions import tokens
 from souk.functions.clock import utc_wall_time
-from souk.operators.skew import shuffled_key
+from souk.operators.skew import left_lookup, shuffled_key
 
 SALE_COLUMNS = ["sell_id", "customer_id", "product_id", "price", "seller_id", "published_at"]
 
@@ -89,3 +89,47 @@ def bought_together(sales: DataFrame, top: int = 10) -> DataFrame:
     order = Window.partitionBy("product_id").orderBy(F.desc("shared_buyers"), "other_product_id")
     return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("product_id", "rank", "other_product_id", "shared_buyers"))
+
+
+def buyer_retention(sales: DataFrame) -> DataFrame:
+    """Who of the customers that first bought in a week bought again in later ones.
+
+    Sales are added up per customer and week first, so a busy customer costs
+    one row a week.  Weeks start on Monday in UTC.
+    """
+    week = F.date_trunc("week", utc_wall_time(sales.sparkSession, F.col("published_at"))).cast("date")
+    weekly = (sales.groupBy("customer_id", week.alias("week"))
+              .agg(F.count("*").alias("sales"), F.sum("price").alias("revenue"))
+              .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id"))))
+    later = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    # All of a cohort buy in its own week.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("buyers")))
+    return (weekly.groupBy("cohort_week", later)
+            .agg(F.count("*").alias("buyers"), F.sum("sales").alias("sales"),
+                 F.sum("revenue").alias("revenue"))
+            .select("cohort_week", "weeks_later",
+                    size.over(Window.partitionBy("cohort_week")).alias("cohort_size"),
+                    "buyers", "sales", "revenue"))
+
+
+def audit_sales(sales: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sale with the first purchase rule that it breaks, or ``ok``.
+
+    The catalog row that sets the price is the product's earliest, so it is
+    also the earliest of those that existed at the time of the sale, if any did.
+    """
+    earliest = F.min(F.struct("created_at", "seller_id", "price")).alias("_listed")
+    listed = (products.groupBy(F.col("product_id").alias("_product")).agg(earliest))
+    buyers = users.select(F.col("user_id").alias("_buyer"), F.col("user_role").alias("_role"))
+    known = left_lookup(sales, listed, "product_id", "_product")
+    known = known.join(buyers, F.col("customer_id") == F.col("_buyer"), "left")
+    in_time = F.col("_listed.created_at") <= F.col("published_at")
+    found = known.select("*", F.when(in_time, F.col("_listed.price")).alias("catalog_price"),
+                         F.when(in_time, F.col("_listed.seller_id")).alias("catalog_seller_id"))
+    finding = (F.when(F.col("_buyer").isNull(), "user_not_found")
+               .when(F.col("_role") != "customer", "forbidden_role")
+               .when(F.col("catalog_seller_id").isNull(), "product_not_found")
+               .when(F.col("seller_id") != F.col("catalog_seller_id"), "wrong_seller")
+               .when(F.col("price") != F.col("catalog_price"), "wrong_price")
+               .otherwise("ok"))
+    return found.select("sell_id", finding.alias("finding"), "catalog_price", "catalog_seller_id")

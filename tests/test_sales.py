@@ -98,3 +98,41 @@ def test_products_bought_together(spark, sample):
     want = {(p, i, o, n) for p, others in shared.items() for i, (o, n) in enumerate(
         sorted(others.items(), key=lambda x: (-x[1], x[0]))[:10], 1)}
     assert {tuple(r) for r in reports.products_bought_together_job(spark, folder).collect()} == want
+
+
+def test_buyer_retention(spark, sample):
+    folder, _, sales = sample
+    weeks = defaultdict(lambda: defaultdict(list))
+    for s in sales.values():
+        day = s[4].astimezone(dt.timezone.utc).date()
+        weeks[s[0]][day - dt.timedelta(days=day.weekday())].append(s[2])
+    want, size = defaultdict(lambda: [0, 0, 0.0]), Counter(min(w) for w in weeks.values())
+    for bought in weeks.values():
+        for week, prices in bought.items():
+            row = want[min(bought), (week - min(bought)).days // 7]
+            row[0], row[1], row[2] = row[0] + 1, row[1] + len(prices), row[2] + sum(prices)
+    got = {(r.cohort_week, r.weeks_later): r for r in reports.buyer_retention_job(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, (buyers, count, revenue) in want.items():
+        assert tuple(got[key])[2:5] == (size[key[0]], buyers, count)
+        assert got[key].revenue == pytest.approx(revenue)
+
+
+def test_purchase_event_audit(spark, sample):
+    folder, t, sales = sample
+    roles = {u.user_id: u.user_role for u in t.users.collect()}
+    listed = defaultdict(list)
+    for p in t.products.select("product_id", "created_at", "seller_id", "price").collect():
+        listed[p.product_id].append(tuple(p)[1:])
+
+    def finding(customer, product, price, seller, at):
+        row = min((r for r in listed[product] if r[0] <= at), default=(None, None, None))
+        broken = [(customer not in roles, "user_not_found"),
+                  (roles.get(customer) != "customer", "forbidden_role"),
+                  (row[0] is None, "product_not_found"), (seller != row[1], "wrong_seller"),
+                  (price != row[2], "wrong_price"), (True, "ok")]
+        return next(name for is_so, name in broken if is_so), row[2], row[1]
+
+    got = {r.sell_id.replace("-", ""): tuple(r)[1:]
+           for r in reports.purchase_event_audit_job(spark, folder).collect()}
+    assert got == {key: finding(*s) for key, s in sales.items()}
