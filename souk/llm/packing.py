@@ -137,8 +137,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id",
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = load_encoder(tokenizer_file)
         for batch in batches:
-            for name, words in zip(batch.column("key").to_pylist(), batch.column("text")):
-                ids = np.frombuffer(encoder.encode(words.as_py()), f"<u{encoder.width}")
+            for name, ids in zip(batch.column("key").to_pylist(), encoder.encode(batch.column("text"))):
+                ids = np.frombuffer(ids, f"<u{encoder.width}")
                 yield name, 0, np.append(ids, END_ID).astype("<u4").tobytes(), len(ids) + 1
 
     def stored_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

@@ -65,8 +65,7 @@ class TokenStore:
                 if out is None:
                     out = store.open_output_stream(f"{name}.ids")
                 keys.append(batch.column("key").to_numpy())
-                for text in batch.column("text"):
-                    ids = encoder.encode(text.as_py())
+                for ids in encoder.encode(batch.column("text")):
                     out.write(ids + END_ID.to_bytes(width, "little"))
                     lengths.append(len(ids) // width + 1)
             if out is None:
